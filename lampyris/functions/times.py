@@ -12,7 +12,11 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a wall-clock time."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # yyyy-MM-dd HH:mm:ss and yyyy/MM/dd HH:mm:ss, the whole text and nothing else.
 DASHED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -68,13 +72,13 @@ def to_instant(col) -> Column:
 
     Streaming watermarks need instants; this mapping is exact and zone independent.
     """
-    return F.timestamp_seconds(seconds_between(EPOCH, col))
+    return F.timestamp_seconds(seconds_between(epoch(), col))
 
 
 def from_instant(col) -> Column:
     """The inverse of :func:`to_instant`."""
     t = F.col(col) if isinstance(col, str) else col
-    return plus_seconds(EPOCH, F.unix_seconds(t))
+    return plus_seconds(epoch(), F.unix_seconds(t))
 
 
 def parse_strict(text, pattern: str = DASHED) -> Column:

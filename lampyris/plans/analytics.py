@@ -113,14 +113,15 @@ YEARLY_ROLLUP_SQL = (
 
 # Zone, lamp, event time, then update time with nulls first; the metrics break the
 # remaining ties so that equal positions never depend on partitioning.
-SORT_ORDER = ["zone_path", "lamp", "event_time"] + [
-    F.col(c).asc_nulls_first() for c in ("update_time", *schema.METRIC_COLUMNS)
-]
+def sort_order() -> list:
+    return ["zone_path", "lamp", "event_time"] + [
+        F.col(c).asc_nulls_first() for c in ("update_time", *schema.METRIC_COLUMNS)
+    ]
 
 
 def sort_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored reading with its 1-based position in (zone, lamp, event time, update time) order."""
-    ranked = sort_positions(tables.readings(spark, folder), SORT_ORDER)
+    ranked = sort_positions(tables.readings(spark, folder), sort_order())
     return ranked.select("position", *schema.READING_COLUMNS)
 
 
