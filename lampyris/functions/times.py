@@ -60,11 +60,16 @@ def plus_days(col, days) -> Column:
     return t + F.make_dt_interval(d)
 
 
+def epoch_seconds(col) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, from its clock fields."""
+    t = F.col(col) if isinstance(col, str) else col
+    days = F.unix_date(F.to_date(t)).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e)
+    """Whole seconds from ``start`` to ``end``, without passing through any time zone."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def to_instant(col) -> Column:
@@ -72,7 +77,7 @@ def to_instant(col) -> Column:
 
     Streaming watermarks need instants; this mapping is exact and zone independent.
     """
-    return F.timestamp_seconds(seconds_between(epoch(), col))
+    return F.timestamp_seconds(epoch_seconds(col))
 
 
 def from_instant(col) -> Column:

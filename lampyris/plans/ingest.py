@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampyris import schema
@@ -97,18 +97,20 @@ def ingest_window(
     s, e = as_datetime(start), as_datetime(end)
     if e < s:
         raise ValueError(f"window end {e} is before its start {s}")
-    fetched = fetched_rows(filters.in_range(log, s, e, closed=False), devices, root)
-    if fetched.limit(1).count() == 0:
+    counts = merge_counts(log, devices, store.read(s, e), s, e, root).first()
+    if counts["fetched_rows"] == 0:
         return IngestReport(s, e, applied=False)
-    seen, built, read, kept = (Observation(n) for n in ("fetched", "new", "stored", "kept"))
-    fetched = fetched.observe(seen, F.count(F.lit(1)).alias("n"))
-    new = to_wide(kept_rows(fetched)).observe(built, F.count(F.lit(1)).alias("n"))
-    stored = store.read(s, e).observe(read, F.count(F.lit(1)).alias("n"))
-    merged = merge_stored_wins(stored, new).observe(kept, F.count(F.lit(1)).alias("n"))
-    store.replace_range(merged, s, e)
-    n_new, n_stored = built.get["n"], read.get["n"]
+    new = new_readings(log, devices, s, e, root)
+    store.replace_range(merge_stored_wins(store.read(s, e), new), s, e)
     return IngestReport(
-        s, e, True, seen.get["n"], n_new, n_stored, n_new + n_stored, kept.get["n"]
+        s,
+        e,
+        True,
+        counts["fetched_rows"],
+        counts["new_rows"],
+        counts["stored_rows"],
+        counts["merged_rows"],
+        counts["kept_rows"],
     )
 
 
