@@ -1,0 +1,69 @@
+"""Each job over the given tables against its SQL statement, run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from lampyris.plans import analytics, api_runs, exports, ingest, quality, reports, runs
+from tests.conftest import duck_rows, rows_of
+
+PAIRS = [
+    (analytics, n)
+    for n in (
+        "hourly_averages", "lamp_hourly_series", "hour_of_day_profile", "lamp_mean_stddev", "column_profile",
+        "zone_domain", "yearly_rollup", "sort_readings", "rank_lamps", "measures_long_form", "lamp_box_plots",
+        "lamp_outliers", "lamp_power_trends", "lamp_trend_bands", "stream_hourly_averages",
+    )
+] + [(ingest, n) for n in ("pivot_log_values", "merge_counts", "read_store_range")] + [
+    (quality, n)
+    for n in (
+        "ingest_rejects", "silent_lamps", "unknown_device_values", "split_uploads", "conflicting_values",
+        "duplicate_lamp_names", "upload_lag_daily", "ignored_corrections", "zone_subtree_devices",
+    )
+] + [(runs, "resolve_run_windows"), (runs, "range_slices"), (api_runs, "parse_device_payloads"), (api_runs, "parse_log_payloads")] + [
+    (exports, n) for n in ("store_files_in_window", "export_range_csv", "export_hourly_files", "snapshot_readings")
+] + [
+    (reports, n)
+    for n in (
+        "report_all_averages", "report_current_series", "report_power_factor_series", "report_power_series",
+        "report_temperature_series", "report_voltage_series", "report_temperature_by_hour", "report_voltage_by_hour",
+        "report_temperature_box", "report_power_factor_spread", "report_power_spread", "report_voltage_spread",
+        "report_temp_vs_current", "report_temp_vs_power", "report_temp_vs_voltage", "report_voltage_vs_current",
+    )
+]
+
+
+@pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_job_matches_its_sql(spark, request, tables, module, name):
+    folder = request.getfixturevalue(tables)
+    df = getattr(module, f"{name}_job")(spark, folder)
+    sql = getattr(module, f"{name.upper()}_SQL")
+    assert rows_of(df) == duck_rows(sql, folder, df.columns)
+
+
+def test_dedup_keeps_every_key_once(spark, odd):
+    from lampyris.sources import tables
+
+    out = analytics.dedup_readings_job(spark, odd)
+    keys = out.select("zone_path", "lamp", "event_time")
+    assert keys.count() == keys.distinct().count() == tables.readings(spark, odd).select("zone_path", "lamp", "event_time").distinct().count()
+    assert out.exceptAll(tables.readings(spark, odd)).count() == 0
+
+
+def test_approximate_profile_is_within_its_bounds(spark, odd):
+    exact = {r["column_name"]: r for r in analytics.column_profile_job(spark, odd).collect()}
+    for r in analytics.column_profile_approx_job(spark, odd).collect():
+        e = exact[r["column_name"]]
+        assert (r["row_count"], r["non_null_count"], r["min_value"], r["max_value"]) == (
+            e["row_count"], e["non_null_count"], e["min_value"], e["max_value"])
+        assert abs(r["distinct_count"] - e["distinct_count"]) <= 0.05 * e["distinct_count"]
+
+
+def test_late_dedup_stream_emits_each_key_once(spark, odd):
+    from lampyris.sources import tables
+
+    out = analytics.stream_late_dedup_job(spark, odd)
+    keys = tables.readings(spark, odd).select("zone_path", "lamp", "event_time").distinct()
+    assert out.count() == keys.count() == out.select("zone_path", "lamp", "event_time").distinct().count()
+    assert out.exceptAll(tables.readings(spark, odd)).count() == 0
