@@ -13,18 +13,19 @@ from lampyris.functions.values import conform
 PIVOT_KEY = ("zone_path", "lamp", "event_time", "update_time")
 
 
-def to_wide(kept: DataFrame, keys: Sequence[str] = PIVOT_KEY) -> DataFrame:
-    """Long rows (keys, ``field``, numeric ``number``) to one sparse wide row per key.
+def to_wide(long: DataFrame, keys: Sequence[str] = PIVOT_KEY) -> DataFrame:
+    """Long rows (keys, ``field``, ``number``) to one sparse wide row per key.
 
     Each metric is the greatest value among its rows, so repeated deliveries collapse,
-    then rounded to the stored type. One conditional aggregation replaces a chain of
-    per-metric outer joins and plans a single shuffle on the key.
+    then rounded to the stored type. Keys whose rows carry no number at all give no row.
+    One conditional aggregation replaces a chain of per-metric outer joins and plans a
+    single shuffle on the key.
     """
     metrics = [
         F.max(F.when(F.col("field") == field, F.col("number"))).alias(column)
         for field, column, _ in schema.METRICS
     ]
-    wide = kept.groupBy(*keys).agg(*metrics)
+    wide = long.groupBy(*keys).agg(F.count("number").alias("_numbers"), *metrics).where(F.col("_numbers") > 0)
     return wide.select(
         *keys,
         *[conform(column, dtype).alias(column) for _, column, dtype in schema.METRICS],

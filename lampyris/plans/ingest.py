@@ -45,17 +45,25 @@ def fetched_rows(log: DataFrame, devices: DataFrame, root: str | None = None) ->
     return metric_rows.join(streetlights(devices, root), "device_id")
 
 
-def kept_rows(fetched: DataFrame) -> DataFrame:
-    """Fetched rows that can be pivoted: complete, and a number once white space is trimmed."""
+def parsed_rows(fetched: DataFrame) -> DataFrame:
+    """Complete fetched rows with ``number``: the value read as a number, null when it is not one."""
     complete = filters.drop_incomplete(
         fetched, ["zone_path", "lamp", "event_time", "update_time", "field", "value"]
     )
-    return complete.withColumn("number", parse_number("value")).where(F.col("number").isNotNull())
+    return complete.withColumn("number", parse_number("value"))
+
+
+def kept_rows(fetched: DataFrame) -> DataFrame:
+    """Fetched rows that can be pivoted: complete, and a number once white space is trimmed."""
+    return parsed_rows(fetched).where(F.col("number").isNotNull())
 
 
 def pivot_log_values(log: DataFrame, devices: DataFrame, root: str | None = None) -> DataFrame:
-    """Sparse wide readings from raw log values: one row per zone, lamp, event and upload time."""
-    return to_wide(kept_rows(fetched_rows(log, devices, root)))
+    """Sparse wide readings from raw log values: one row per zone, lamp, event and upload time.
+
+    Values are parsed once per row; keys without any numeric value drop after the pivot.
+    """
+    return to_wide(parsed_rows(fetched_rows(log, devices, root)))
 
 
 def new_readings(log: DataFrame, devices: DataFrame, start, end, root: str | None = None) -> DataFrame:
@@ -161,7 +169,7 @@ def merge_counts(log: DataFrame, devices: DataFrame, stored: DataFrame, start, e
     Computed as one aggregation over the tagged union of the three row sets.
     """
     fetched = fetched_rows(filters.in_range(log, start, end, closed=False), devices, root)
-    new = to_wide(kept_rows(fetched))
+    new = to_wide(parsed_rows(fetched))
     in_store = filters.in_range(stored, start, end, closed=True)
     key = list(schema.READING_KEY)
     tagged = (
