@@ -45,6 +45,21 @@ def fetched_rows(log: DataFrame, devices: DataFrame, root: str | None = None) ->
     return metric_rows.join(streetlights(devices, root), "device_id")
 
 
+def enrich(log: DataFrame, devices: DataFrame, how: str = "inner") -> DataFrame:
+    """Log values joined to the device catalogue on device id.
+
+    ``how="full"`` also keeps devices without log rows and log rows of unknown devices,
+    which shows silent lamps; it shuffles both sides. The default inner join lets Spark
+    broadcast the catalogue while it stays under the broadcast size threshold.
+    """
+    return log.join(devices.select("device_id", "zone_path", "category", "lamp"), "device_id", how)
+
+
+def for_devices(log: DataFrame, devices: DataFrame) -> DataFrame:
+    """Log values of the selected devices only (a semi-join on device id)."""
+    return log.join(devices.select("device_id"), "device_id", "left_semi")
+
+
 def parsed_rows(fetched: DataFrame) -> DataFrame:
     """Complete fetched rows with ``number``: the value read as a number, null when it is not one."""
     complete = filters.drop_incomplete(

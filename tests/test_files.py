@@ -166,3 +166,43 @@ def test_sql_store_reads_in_closed_slices():
         "event_time >= '2015-06-02 00:00:00' AND event_time < '2015-06-03 00:00:00'",
         "event_time >= '2015-06-03 00:00:00' AND event_time <= '2015-06-03 12:00:00'",
     ]
+
+
+def test_sliced_read_fetches_every_slice_once(spark):
+    import json
+
+    def fake_vendor(start, end):
+        # A made-up vendor: one reading per hour, inclusive of both ends like a careless API.
+        hours = int((end - start).total_seconds() // 3600)
+        items = [
+            {"deviceId": 1, "eventTime": (start + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S"),
+             "updateTime": (start + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S"), "name": "MainVoltage", "value": 230, "status": "OK"}
+            for h in range(hours + 1)
+        ]
+        return [json.dumps(items)]
+
+    from lampyris.sources.slices import read_sliced
+
+    rows = read_sliced(spark, "2015-01-01 00:00:00", "2015-01-03 12:00:00", fake_vendor, parallelism=2)
+    times = sorted(r["event_time"] for r in rows.collect())
+    assert len(times) == 60 and len(set(times)) == 60
+    assert times[0] == ts("2015-01-01 00:00:00") and times[-1] == ts("2015-01-03 11:00:00")
+
+
+def test_canonical_projection_and_display(spark):
+    from lampyris.operators.projection import DEVICE_FIELDS, canonical, display_mean
+
+    raw = spark.createDataFrame([(7, "A/B", "streetlight", "c", "01", 1.5)], "id long, geoZoneNamesPath string, categoryStrId string, idOnController string, name string, lat double")
+    assert canonical(raw, DEVICE_FIELDS).columns == ["device_id", "zone_path", "category", "id_on_controller", "lamp"]
+    shown = spark.createDataFrame([(1234.56789,)], "m double").select(display_mean("m")).first()[0]
+    assert shown == "1,234.568"
+
+
+def test_enrich_full_join_shows_silent_lamps(spark):
+    from lampyris.plans.ingest import enrich, for_devices
+
+    devices = R.devices(spark, [(1, "A/B", "streetlight", "L1"), (2, "A/B", "streetlight", "L2")])
+    log = R.log_values(spark, [(1, "2015-06-01 10:00:00", "2015-06-01 11:00:00", "Temperature", "30"), (9, "2015-06-01 10:00:00", "2015-06-01 11:00:00", "Temperature", "30")])
+    full = enrich(log, devices, "full")
+    assert sorted(r["device_id"] for r in full.where(F.col("field").isNull()).collect()) == [2]
+    assert enrich(log, devices).count() == 1 and for_devices(log, devices).count() == 1
