@@ -21,7 +21,7 @@ from lampyris import schema
 from lampyris.functions.times import as_datetime
 from lampyris.functions.values import parse_number
 from lampyris.operators import filters
-from lampyris.operators.merge import merge_stored_wins
+from lampyris.operators.merge import merge_stored_wins, union_all
 from lampyris.operators.pivot import to_wide
 from lampyris.sinks.store import ParquetStore
 from lampyris.sources import tables
@@ -125,7 +125,7 @@ def ingest_window(
     if counts["fetched_rows"] == 0:
         return IngestReport(s, e, applied=False)
     new = new_readings(log, devices, s, e, root)
-    store.replace_range(merge_stored_wins(store.read(s, e), new), s, e)
+    store.merge_range(merge_stored_wins(store.read(s, e), new), s, e)
     return IngestReport(
         s,
         e,
@@ -182,27 +182,27 @@ def append_window(
 def merge_counts(log: DataFrame, devices: DataFrame, stored: DataFrame, start, end, root: str | None = None) -> DataFrame:
     """One row of counts for a window: fetched, new, stored, merged and kept rows.
 
-    Computed as one aggregation over the tagged union of the three row sets.
+    The three row sets are tagged and counted per reading key, then summed; fetched rows
+    carry no key and collapse into a single group during map-side aggregation.
     """
     fetched = fetched_rows(filters.in_range(log, start, end, closed=False), devices, root)
     new = to_wide(parsed_rows(fetched))
     in_store = filters.in_range(stored, start, end, closed=True)
     key = list(schema.READING_KEY)
-    tagged = (
-        fetched.select(F.lit("f").alias("_tag"), *[F.lit(None).cast(t) for t in ("string", "string", "timestamp_ntz")])
-        .toDF("_tag", *key)
-        .unionByName(new.select(F.lit("n").alias("_tag"), *key))
-        .unionByName(in_store.select(F.lit("s").alias("_tag"), *key))
-    )
-    tag = F.col("_tag")
-    new_n = F.count(F.when(tag == "n", 1))
-    stored_n = F.count(F.when(tag == "s", 1))
-    return tagged.agg(
-        F.count(F.when(tag == "f", 1)).alias("fetched_rows"),
-        new_n.alias("new_rows"),
-        stored_n.alias("stored_rows"),
-        (new_n + stored_n).alias("merged_rows"),
-        F.count_distinct(F.when(tag != "f", F.struct(*key))).alias("kept_rows"),
+    null_key = [F.lit(None).cast(t).alias(k) for k, t in zip(key, ("string", "string", "timestamp_ntz"))]
+
+    def tagged(df, f, n, s, cols):
+        return df.select(*cols, F.lit(f).alias("_f"), F.lit(n).alias("_n"), F.lit(s).alias("_s"))
+
+    rows = union_all([tagged(fetched, 1, 0, 0, null_key), tagged(new, 0, 1, 0, key), tagged(in_store, 0, 0, 1, key)])
+    per_key = rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("_f", "_n", "_s")])
+    new_n, stored_n = F.sum("_n"), F.sum("_s")
+    return per_key.agg(
+        F.coalesce(F.sum("_f"), F.lit(0)).cast("long").alias("fetched_rows"),
+        F.coalesce(new_n, F.lit(0)).cast("long").alias("new_rows"),
+        F.coalesce(stored_n, F.lit(0)).cast("long").alias("stored_rows"),
+        F.coalesce(new_n + stored_n, F.lit(0)).cast("long").alias("merged_rows"),
+        F.count(F.when(F.col("_n") + F.col("_s") > 0, 1)).alias("kept_rows"),
     )
 
 
