@@ -297,3 +297,36 @@ SELECT zone_path, date_trunc('hour', event_time) AS window_start, date_trunc('ho
        count(*) AS row_count, {AVG_COLUMNS}
 FROM readings GROUP BY 1, 2, 3
 """
+
+
+# -- supply faults ---------------------------------------------------------------------
+
+
+def voltage_dropouts(readings: DataFrame) -> DataFrame:
+    """Per zone and event date with at least one reading of zero mains voltage: a feeder-fault report.
+
+    voltage_rows counts readings with a voltage, dropout_rows those at zero, dropout_lamps
+    the distinct lamps with a zero reading that day, and dropout_share their ratio.
+    """
+    v = F.col("main_voltage")
+    daily = readings.where(v.isNotNull()).groupBy("zone_path", F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("voltage_rows"),
+        F.count(F.when(v == 0, 1)).alias("dropout_rows"),
+        F.count_distinct(F.when(v == 0, F.col("lamp"))).alias("dropout_lamps"),
+    )
+    return daily.where(F.col("dropout_rows") > 0).withColumn(
+        "dropout_share", F.col("dropout_rows") / F.col("voltage_rows")
+    )
+
+
+def voltage_dropouts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return voltage_dropouts(tables.readings(spark, folder))
+
+
+VOLTAGE_DROPOUTS_SQL = """
+SELECT zone_path, CAST(event_time AS DATE) AS event_date, count(*) AS voltage_rows,
+       count(*) FILTER (WHERE main_voltage = 0) AS dropout_rows,
+       count(DISTINCT lamp) FILTER (WHERE main_voltage = 0) AS dropout_lamps,
+       (count(*) FILTER (WHERE main_voltage = 0))::DOUBLE / count(*) AS dropout_share
+FROM readings WHERE main_voltage IS NOT NULL GROUP BY 1, 2 HAVING count(*) FILTER (WHERE main_voltage = 0) > 0
+"""

@@ -206,3 +206,24 @@ def test_enrich_full_join_shows_silent_lamps(spark):
     full = enrich(log, devices, "full")
     assert sorted(r["device_id"] for r in full.where(F.col("field").isNull()).collect()) == [2]
     assert enrich(log, devices).count() == 1 and for_devices(log, devices).count() == 1
+
+
+def test_landed_json_files(spark, tmp_path):
+    import json
+
+    # Made-up landed payload files for the test; the second array is empty.
+    (tmp_path / "devices-1.json").write_text(json.dumps([
+        {"id": 7, "name": "01", "geoZoneNamesPath": "A/B", "categoryStrId": "streetlight", "idOnController": "c", "lat": 1.5},
+        {"id": 8, "name": None, "geoZoneNamesPath": "A/B/C", "categoryStrId": "camera"},
+    ]))
+    (tmp_path / "devices-2.json").write_text("[]")
+    devices = payloads.read_device_files(spark, str(tmp_path / "devices-*.json"))
+    assert sorted((r["device_id"], r["lamp"]) for r in devices.collect()) == [(7, "01"), (8, None)]
+    assert devices.columns == ["device_id", "zone_path", "category", "id_on_controller", "lamp"]
+    (tmp_path / "logs.json").write_text(json.dumps([
+        {"deviceId": 7, "eventTime": "2015-06-01 10:00:00", "updateTime": "2015-06-01 10:05:00", "name": "Temperature", "value": 30.5, "status": None},
+        {"deviceId": 7, "eventTime": "2015-06-01 10:00:00", "updateTime": None, "name": "MacAddress", "value": "02:95:3d", "status": "OK"},
+    ]))
+    logs = payloads.read_log_value_files(spark, str(tmp_path / "logs.json")).collect()
+    assert [(r["event_time"], r["field"], r["value"]) for r in logs] == [
+        (ts("2015-06-01 10:00:00"), "Temperature", "30.5"), (ts("2015-06-01 10:00:00"), "MacAddress", "02:95:3d")]
