@@ -13,7 +13,7 @@ from lampyris.sinks import csv_export, snapshot
 from lampyris.sources import csv_store, payloads
 from lampyris.sources.jdbc import slice_predicates
 from tests import rows as R
-from tests.conftest import rows_of, ts
+from tests.conftest import norm, rows_of, ts
 
 
 def awkward_readings(spark):
@@ -227,3 +227,41 @@ def test_landed_json_files(spark, tmp_path):
     logs = payloads.read_log_value_files(spark, str(tmp_path / "logs.json")).collect()
     assert [(r["event_time"], r["field"], r["value"]) for r in logs] == [
         (ts("2015-06-01 10:00:00"), "Temperature", "30.5"), (ts("2015-06-01 10:00:00"), "MacAddress", "02:95:3d")]
+
+
+def test_store_lines_match_an_independent_csv_reader(spark, odd, tmp_path):
+    import re
+
+    import duckdb
+
+    from lampyris.sources import tables
+
+    lines = tables.export_lines(spark, odd)
+    files = {}
+    for r in lines.orderBy("path", "line_no").collect():
+        files.setdefault(r["path"], []).append(r["line"])
+    pattern = re.compile(r"^store-\d{14}-\d{14}\.csv$")
+    con = duckdb.connect()
+    expected = []
+    scales = {"Temperature": (4, 1), "Energy": (8, 1), "Current": (6, 2), "MainVoltage": (7, 1), "MeteredPower": (5, 1), "PowerFactor": (7, 6)}
+
+    def number(column):
+        if column == "RunningHoursLamp":
+            return "CAST(round(CAST(RunningHoursLamp AS DECIMAL(38,12)), 0) AS INTEGER)"
+        p, q = scales[column]
+        return f"CAST(round(CAST({column} AS DECIMAL(38,12)), {q}) AS DECIMAL({p},{q}))"
+
+    for i, (path, text) in enumerate(sorted(files.items())):
+        if not pattern.match(path.rsplit("/", 1)[-1]):
+            continue
+        local = tmp_path / f"f{i}.csv"
+        local.write_text("\n".join(text) + "\n", encoding="utf-8")
+        casts = ", ".join(
+            [f"'{path}' AS path", "geoZoneNamesPath", "name", "strptime(eventTime, '%Y-%m-%d %H:%M:%S')", "strptime(updateTime, '%Y-%m-%d %H:%M:%S')"]
+            + [number(c) for c in ("Temperature", "RunningHoursLamp", "Energy", "Current", "MainVoltage", "MeteredPower", "PowerFactor")]
+        )
+        expected += con.execute(
+            f"SELECT {casts} FROM read_csv('{local}', header=true, all_varchar=true, quote='\"', escape='\"', delim=',')"
+        ).fetchall()
+    got = csv_store.parse_lines(lines)
+    assert rows_of(got) == sorted((tuple(norm(v) for v in r) for r in expected), key=repr)

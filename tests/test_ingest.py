@@ -231,3 +231,15 @@ def test_merge_counts_of_a_window(spark, fleet):
     )
     r = ingest.merge_counts(log, fleet, stored, "2015-06-01 00:00:00", "2015-06-02 00:00:00").first()
     assert r.asDict() == dict(fetched_rows=3, new_rows=2, stored_rows=1, merged_rows=3, kept_rows=2)
+
+
+def test_split_ranges_equal_one_range(spark, sf001):
+    from lampyris.sources import tables
+
+    log, devices = tables.log_values(spark, sf001), tables.devices(spark, sf001)
+    whole = ParquetStore.create(spark, new_folder(spark, "test-whole"), tables.readings(spark, sf001))
+    ingest.backfill(spark, log, devices, whole, "2015-05-01 00:00:00", "2015-08-01 00:00:00")
+    split = ParquetStore.create(spark, new_folder(spark, "test-split"), tables.readings(spark, sf001))
+    ingest.backfill(spark, log, devices, split, "2015-05-01 00:00:00", "2015-06-15 12:00:00")
+    ingest.backfill(spark, log, devices, split, "2015-06-15 12:00:00", "2015-08-01 00:00:00")
+    assert rows_of(whole.read()) == rows_of(split.read())

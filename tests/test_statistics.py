@@ -134,3 +134,19 @@ def test_column_profile_median_and_counts(spark):
     t = got["temperature"]
     assert (t["row_count"], t["non_null_count"], t["distinct_count"], t["median_value"]) == (5, 0, 0, None)
     assert got["energy"]["median_value"] == 5.0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from lampyris.plans import analytics
+    from tests.conftest import rows_of
+
+    jobs = [analytics.hourly_averages_job, analytics.lamp_box_plots_job, analytics.rank_lamps_job, analytics.sort_readings_job, analytics.column_profile_job]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([rows_of(job(spark, odd)) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
