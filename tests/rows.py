@@ -1,4 +1,4 @@
-"""Builders of small telemetry tables for tests."""
+"""Builders of small telemetry tables for tests; every row they build is made up."""
 
 from __future__ import annotations
 
