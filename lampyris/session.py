@@ -12,11 +12,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The context's checkpoint directory; None when unset or when there is no local context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder, read from the session."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return folder.rstrip("/")
@@ -24,8 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point DataFrame.checkpoint() at the shared folder if the context has no directory yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(spark))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -37,7 +37,7 @@ def fetch_bodies(spark: SparkSession, start, end, fetch: Fetch, parallelism: int
     """Raw response bodies of every slice of ``[start, end)``, fetched in parallel tasks."""
     window = spark.range(1).select(ntz(start).alias("window_start"), ntz(end).alias("window_end"), F.lit(0).alias("k"))
     slices = range_slices(window, keys=("k",)).drop("k")
-    slices = slices.repartition(parallelism or spark.sparkContext.defaultParallelism, "slice_no")
+    slices = slices.repartition(parallelism, "slice_no") if parallelism else slices.repartition("slice_no")
 
     def run(batches):
         for batch in batches:
