@@ -10,7 +10,7 @@ from lampyris.functions.times import floor_hour
 from lampyris.operators import aggregates, boxplot, filters, trend
 from lampyris.operators.merge import earliest_upload
 from lampyris.operators.pivot import to_long
-from lampyris.operators.ranking import rank_by_mean, sort_positions
+from lampyris.operators.ranking import ordered_positions, rank_by_mean, sort_positions
 from lampyris.functions import stats
 from lampyris.session import new_folder
 from lampyris.sources import tables
@@ -330,3 +330,45 @@ SELECT zone_path, CAST(event_time AS DATE) AS event_date, count(*) AS voltage_ro
        (count(*) FILTER (WHERE main_voltage = 0))::DOUBLE / count(*) AS dropout_share
 FROM readings WHERE main_voltage IS NOT NULL GROUP BY 1, 2 HAVING count(*) FILTER (WHERE main_voltage = 0) > 0
 """
+
+
+# -- energy use from the cumulative counter ----------------------------------------------
+
+
+def energy_daily(readings: DataFrame) -> DataFrame:
+    """Per lamp and event date: energy used, as the growth of the cumulative energy counter.
+
+    Readings are first reduced to one per (zone, lamp, event time), earliest upload. Each
+    reading with an energy value is compared with the lamp's previous one: growth adds to
+    the day of the later reading, a fall counts as a counter reset. The previous reading
+    comes from exact positions within each lamp and a join on (lamp, position - 1), so a
+    busy lamp's series spreads over many tasks instead of sitting in one window.
+    """
+    keys = ["zone_path", "lamp"]
+    rows = earliest_upload(readings).where(F.col("energy").isNotNull()).select(*keys, "event_time", "energy")
+    numbered = ordered_positions(rows, ["event_time"], keys, position="_pos")
+    previous = numbered.select(*keys, (F.col("_pos") + 1).alias("_pos"), F.col("energy").alias("_previous"))
+    paired = numbered.join(previous, [*keys, "_pos"], "left")
+    delta = F.col("energy") - F.col("_previous")
+    return paired.groupBy(*keys, F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.coalesce(F.sum(F.when(delta >= 0, delta)), F.lit(0)).cast("double").alias("energy_used"),
+        F.count(F.when(delta < 0, 1)).alias("counter_resets"),
+    )
+
+
+def lamp_energy_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    return energy_daily(tables.readings(spark, folder))
+
+
+LAMP_ENERGY_DAILY_SQL = """
+WITH d AS (SELECT * FROM readings
+           QUALIFY row_number() OVER (PARTITION BY zone_path, lamp, event_time ORDER BY update_time NULLS LAST) = 1),
+e AS (SELECT zone_path, lamp, event_time,
+             energy - lag(energy) OVER (PARTITION BY zone_path, lamp ORDER BY event_time) AS delta
+      FROM d WHERE energy IS NOT NULL)
+SELECT zone_path, lamp, CAST(event_time AS DATE) AS event_date, count(*) AS reading_count,
+       CAST(coalesce(sum(delta) FILTER (WHERE delta >= 0), 0) AS DOUBLE) AS energy_used,
+       count(*) FILTER (WHERE delta < 0) AS counter_resets
+FROM e GROUP BY 1, 2, 3
+"""

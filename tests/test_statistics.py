@@ -150,3 +150,14 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_energy_use_with_a_counter_reset(spark):
+    from lampyris.plans.analytics import energy_daily
+
+    day1 = ["10", "15", "3", "5"]
+    rows = [dict(zone_path="A/B", lamp="L1", event_time=f"2015-06-01 0{i}:00:00", update_time="2015-06-02 00:00:00", energy=e) for i, e in enumerate(day1)]
+    rows += [dict(zone_path="A/B", lamp="L1", event_time="2015-06-02 01:00:00", update_time="2015-06-02 02:00:00", energy="8"),
+             dict(zone_path="A/B", lamp="L1", event_time="2015-06-02 02:00:00", update_time="2015-06-02 02:00:00", energy=None)]
+    got = sorted((str(r["event_date"]), r["reading_count"], r["energy_used"], r["counter_resets"]) for r in energy_daily(R.readings(spark, rows)).collect())
+    assert got == [("2015-06-01", 4, 7.0, 1), ("2015-06-02", 1, 3.0, 0)]
