@@ -168,6 +168,12 @@ def dedup_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     return earliest_upload(tables.readings(spark, folder))
 
 
+DEDUP_READINGS_SQL = """
+SELECT * FROM readings
+QUALIFY row_number() OVER (PARTITION BY zone_path, lamp, event_time ORDER BY update_time NULLS LAST) = 1
+"""
+
+
 def lamp_box_plots_job(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of every metric for every lamp over its distinct values."""
     long = aggregates.metrics_long(tables.readings(spark, folder), ("zone_path", "lamp"))

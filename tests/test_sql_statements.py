@@ -13,7 +13,7 @@ PAIRS = [
         "hourly_averages", "lamp_hourly_series", "hour_of_day_profile", "lamp_mean_stddev", "column_profile",
         "zone_domain", "yearly_rollup", "sort_readings", "rank_lamps", "measures_long_form", "lamp_box_plots",
         "lamp_outliers", "lamp_power_trends", "lamp_trend_bands", "stream_hourly_averages", "voltage_dropouts",
-        "lamp_energy_daily",
+        "lamp_energy_daily", "dedup_readings",
     )
 ] + [(ingest, n) for n in ("pivot_log_values", "merge_counts", "read_store_range")] + [
     (quality, n)
