@@ -243,3 +243,10 @@ def test_split_ranges_equal_one_range(spark, sf001):
     ingest.backfill(spark, log, devices, split, "2015-05-01 00:00:00", "2015-06-15 12:00:00")
     ingest.backfill(spark, log, devices, split, "2015-06-15 12:00:00", "2015-08-01 00:00:00")
     assert rows_of(whole.read()) == rows_of(split.read())
+
+
+def test_reads_of_ranges_without_stored_dates(spark):
+    store = make_store(spark, [dict(zone_path=ZONE, lamp="L1", event_time="2015-06-01 10:00:00", update_time="2015-06-01 10:30:00")])
+    assert store.read("2015-07-01 00:00:00", "2015-07-02 00:00:00").count() == 0
+    assert store.read("2015-05-31 00:00:00", "2015-06-02 00:00:00").count() == 1
+    assert store.read("2014-01-01 00:00:00", "2016-01-01 00:00:00").count() == 1
