@@ -88,18 +88,26 @@ def split_uploads(wide: DataFrame) -> DataFrame:
 
 
 def conflicting_values(log: DataFrame, devices: DataFrame) -> DataFrame:
-    """Metric values delivered more than once for one device, event and field with different numbers."""
-    kept = kept_rows(fetched_rows(log, devices))
-    return (
-        kept.groupBy("device_id", "event_time", "field")
-        .agg(
-            F.count_distinct("number").alias("value_count"),
-            F.count_distinct("update_time").alias("upload_count"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-        )
-        .where(F.col("value_count") > 1)
+    """Metric values delivered more than once for one device, event and field with different numbers.
+
+    A key holds several distinct numbers exactly when its least and greatest differ, so a
+    plain min/max aggregation finds the conflicting keys; the distinct counts are then
+    taken over those keys' rows only, instead of expanding every row for two distinct
+    aggregates.
+    """
+    key = ["device_id", "event_time", "field"]
+    kept = kept_rows(fetched_rows(log, devices)).select(*key, "number", "update_time")
+    spread = (
+        kept.groupBy(*key)
+        .agg(F.min("number").alias("min_value"), F.max("number").alias("max_value"))
+        .where(F.col("min_value") != F.col("max_value"))
+    )
+    counts = (
+        kept.join(spread.select(*key), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count_distinct("number").alias("value_count"), F.count_distinct("update_time").alias("upload_count"))
     )
+    return spread.join(counts, key).select(*key, "value_count", "upload_count", "min_value", "max_value")
 
 
 def duplicate_lamp_names(devices: DataFrame) -> DataFrame:
