@@ -161,3 +161,25 @@ def test_energy_use_with_a_counter_reset(spark):
              dict(zone_path="A/B", lamp="L1", event_time="2015-06-02 02:00:00", update_time="2015-06-02 02:00:00", energy=None)]
     got = sorted((str(r["event_date"]), r["reading_count"], r["energy_used"], r["counter_resets"]) for r in energy_daily(R.readings(spark, rows)).collect())
     assert got == [("2015-06-01", 4, 7.0, 1), ("2015-06-02", 1, 3.0, 0)]
+
+
+def test_spread_report_filters_on_a_measure_it_does_not_show(spark):
+    from lampyris.plans.reports import metric_spread
+
+    rows = [
+        dict(zone_path="A/B", lamp="L1", event_time="2015-06-01 10:00:00", metered_power="100", power_factor="0.896"),
+        dict(zone_path="A/B", lamp="L1", event_time="2015-06-01 11:00:00", metered_power="200", power_factor=None),
+        dict(zone_path="A/B", lamp="L1", event_time="2015-06-01 12:00:00", metered_power="300", power_factor="0.5"),
+        dict(zone_path="A/B ", lamp="L1", event_time="2015-06-01 12:00:00", metered_power="300", power_factor="0.9"),
+    ]
+    r = metric_spread(R.readings(spark, rows), "metered_power", zone="A/B").collect()
+    assert len(r) == 1
+    assert (r[0]["mean_value"], r[0]["stddev_value"], r[0]["n_points"], r[0]["lamp_rank"]) == (100.0, None, 1, 1)
+
+
+def test_zone_subtree_matching_is_exact(spark):
+    from lampyris.operators.filters import under_zone
+
+    zones = ["A/B", "A/B/C", "A/BC", "a/B", "A/B ", "A"]
+    df = spark.createDataFrame([(z,) for z in zones], "zone_path string")
+    assert sorted(r[0] for r in under_zone(df, "A/B").collect()) == ["A/B", "A/B/C"]

@@ -108,3 +108,19 @@ def test_dedup_stream_across_batches(spark, odd):
     assert out.select("zone_path", "lamp", "event_time").distinct().count() == keys.count()
     assert out.exceptAll(readings.select(*out.columns)).count() == 0
     assert out.where(F.col("zone_path").endswith(" ")).count() == readings.where(F.col("zone_path").endswith(" ")).select("zone_path", "lamp", "event_time").distinct().count()
+
+
+def test_dedup_stream_restart_does_not_emit_a_key_twice(spark, sf001):
+    readings = tables.readings(spark, sf001)
+    source, work = new_folder(spark, "test-dedup-restart"), new_folder(spark, "test-dedup-restart-out")
+    days = sorted(r[0] for r in readings.select(F.to_date("event_time")).distinct().collect())
+    first = readings.where(F.to_date("event_time") <= days[len(days) // 2])
+    first.coalesce(1).write.mode("append").parquet(source)
+    streams.run_dedup(spark, source, f"{work}/out", f"{work}/ck").awaitTermination()
+    # After the stop, the rest lands together with a repeat of the last day already seen.
+    rest = readings.where(F.to_date("event_time") >= days[len(days) // 2])
+    rest.coalesce(1).write.mode("append").parquet(source)
+    streams.run_dedup(spark, source, f"{work}/out", f"{work}/ck").awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    keys = out.select("zone_path", "lamp", "event_time")
+    assert keys.count() == keys.distinct().count() == readings.select("zone_path", "lamp", "event_time").distinct().count()
