@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lampyris.functions.times import ntz
+from lampyris.functions.times import DASHED, ntz, parse_strict
 from lampyris.plans.runs import range_slices
 from lampyris.sources import payloads
 
@@ -54,20 +54,34 @@ def fetch_bodies(spark: SparkSession, start, end, fetch: Fetch, parallelism: int
 def read_sliced(spark: SparkSession, start, end, fetch: Fetch, parallelism: int | None = None) -> DataFrame:
     """Long log values of ``[start, end)`` fetched slice by slice and parsed with the declared schema.
 
-    Rows outside their slice are dropped, so slices sharing an end point never repeat a row.
+    Each slice is fetched once. A body that is not a usable JSON array fails the read,
+    like a failed fetch. Rows outside their slice are dropped, so slices sharing an end
+    point never repeat a row.
     """
     bodies = fetch_bodies(spark, start, end, fetch, parallelism)
     responses = bodies.select(
-        F.monotonically_increasing_id().alias("response_id"),
+        F.col("slice_no").cast("long").alias("response_id"),
         F.lit("log_values").alias("endpoint"),
-        F.col("slice_start").alias("window_from"),
-        F.col("slice_end").alias("window_to"),
-        F.col("slice_end").alias("fetched_at"),
+        "slice_start",
+        "slice_end",
         F.lit(200).alias("status_code"),
         "body",
     )
-    rows = payloads.parse_log_values(responses).join(
-        responses.select("response_id", "window_from", "window_to"), "response_id"
+    checked = payloads.classified(responses, "log_values")
+    failure = F.concat(F.lit("slice "), F.col("slice_no_text"), F.lit(" failed: "), F.col("reason"))
+    usable = checked.withColumn("slice_no_text", F.col("response_id").cast("string")).where(
+        F.when(F.col("reason").isNotNull(), F.raise_error(failure)).otherwise(F.lit(True))
     )
-    inside = (F.col("event_time") >= F.col("window_from")) & (F.col("event_time") < F.col("window_to"))
-    return rows.where(inside).drop("response_id", "window_from", "window_to")
+    items = usable.select("slice_start", "slice_end", F.explode("items").alias("v")).where(F.col("v").isNotNull())
+    rows = items.select(
+        "slice_start",
+        "slice_end",
+        F.col("v.deviceId").alias("device_id"),
+        parse_strict(F.col("v.eventTime"), DASHED).alias("event_time"),
+        parse_strict(F.col("v.updateTime"), DASHED).alias("update_time"),
+        F.col("v.name").alias("field"),
+        F.col("v.value").alias("value"),
+        F.col("v.status").alias("status"),
+    )
+    inside = (F.col("event_time") >= F.col("slice_start")) & (F.col("event_time") < F.col("slice_end"))
+    return rows.where(inside).drop("slice_start", "slice_end")

@@ -265,3 +265,16 @@ def test_store_lines_match_an_independent_csv_reader(spark, odd, tmp_path):
         ).fetchall()
     got = csv_store.parse_lines(lines)
     assert rows_of(got) == sorted((tuple(norm(v) for v in r) for r in expected), key=repr)
+
+
+def test_sliced_read_fails_on_a_broken_slice(spark):
+    import pytest
+
+    from lampyris.sources.slices import read_sliced
+
+    def broken_vendor(start, end):
+        # A made-up vendor whose second day answers with an error page.
+        return ["<html>502</html>"] if start.day == 2 else ["[]"]
+
+    with pytest.raises(Exception, match="failed"):
+        read_sliced(spark, "2015-01-01 00:00:00", "2015-01-03 00:00:00", broken_vendor, parallelism=2).collect()
