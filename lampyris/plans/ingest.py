@@ -121,6 +121,8 @@ def ingest_window(
     s, e = as_datetime(start), as_datetime(end)
     if e < s:
         raise ValueError(f"window end {e} is before its start {s}")
+    # Counting first costs a second read of the window's log rows; caching them instead
+    # would hold a whole backfill range on executor disks.
     counts = merge_counts(log, devices, store.read(s, e), s, e, root).first()
     if counts["fetched_rows"] == 0:
         return IngestReport(s, e, applied=False)
@@ -179,13 +181,12 @@ def append_window(
     store.append(new_readings(log, devices, start, end, root))
 
 
-def merge_counts(log: DataFrame, devices: DataFrame, stored: DataFrame, start, end, root: str | None = None) -> DataFrame:
-    """One row of counts for a window: fetched, new, stored, merged and kept rows.
+def count_rows(fetched: DataFrame, stored: DataFrame, start, end) -> DataFrame:
+    """One row of counts for a window from its fetched log rows and the store's rows.
 
     The three row sets are tagged and counted per reading key, then summed; fetched rows
     carry no key and collapse into a single group during map-side aggregation.
     """
-    fetched = fetched_rows(filters.in_range(log, start, end, closed=False), devices, root)
     new = to_wide(parsed_rows(fetched))
     in_store = filters.in_range(stored, start, end, closed=True)
     key = list(schema.READING_KEY)
@@ -206,6 +207,12 @@ def merge_counts(log: DataFrame, devices: DataFrame, stored: DataFrame, start, e
     )
 
 
+def merge_counts(log: DataFrame, devices: DataFrame, stored: DataFrame, start, end, root: str | None = None) -> DataFrame:
+    """One row of counts for a window: fetched, new, stored, merged and kept rows."""
+    fetched = fetched_rows(filters.in_range(log, start, end, closed=False), devices, root)
+    return count_rows(fetched, stored, start, end)
+
+
 # -- jobs over the landed tables -------------------------------------------------------
 
 
