@@ -15,6 +15,7 @@ from lampyris.operators import aggregates, boxplot, filters, trend
 from lampyris.operators.pivot import to_long
 from lampyris.operators.ranking import measure_order, rank_by_mean
 from lampyris.plans.analytics import box_sql, trend_sql
+from lampyris.session import ensure_checkpoint_dir
 from lampyris.sources import tables
 
 DEFAULT_ZONE = "Kestrel Bay/Harbour Ward"
@@ -298,9 +299,11 @@ FROM t JOIN s USING (lamp, temperature, metered_power)
 def zone_dashboard(readings: DataFrame, zone: str = DEFAULT_ZONE) -> dict[str, DataFrame]:
     """One zone's dashboard: hourly averages, power spread and the voltage-current scatter.
 
-    The zone's rows are filtered once and persisted, and all three panels read that copy.
+    The zone's rows are filtered once and checkpointed to the shared folder, and all three
+    panels read that copy; nothing stays cached after the panels are consumed.
     """
-    rows = zone_rows(readings, zone).persist()
+    ensure_checkpoint_dir(readings.sparkSession)
+    rows = zone_rows(readings, zone).checkpoint()
     return {
         "all_averages": all_averages(rows, zone),
         "power_spread": metric_spread(rows, "metered_power", zone),
