@@ -113,6 +113,7 @@ def conflicting_values(log: DataFrame, devices: DataFrame) -> DataFrame:
 def duplicate_lamp_names(devices: DataFrame) -> DataFrame:
     """Lamp names held by several streetlights in one zone, with their device ids ascending."""
     named = streetlights(devices).where(F.col("lamp").isNotNull())
+    # Each list holds the devices sharing one name in one zone: a handful of catalogue rows.
     return (
         named.groupBy("zone_path", "lamp")
         .agg(F.count(F.lit(1)).alias("device_count"), F.sort_array(F.collect_list("device_id")).alias("device_ids"))
