@@ -21,7 +21,8 @@ PAIRS = [
         "ingest_rejects", "silent_lamps", "unknown_device_values", "split_uploads", "conflicting_values",
         "duplicate_lamp_names", "upload_lag_daily", "ignored_corrections", "zone_subtree_devices",
     )
-] + [(runs, "resolve_run_windows"), (runs, "range_slices"), (api_runs, "parse_device_payloads"), (api_runs, "parse_log_payloads")] + [
+] + [(runs, "resolve_run_windows"), (runs, "range_slices"), (api_runs, "parse_device_payloads"), (api_runs, "parse_log_payloads"),
+      (api_runs, "payload_quarantine")] + [
     (exports, n) for n in ("store_files_in_window", "export_range_csv", "export_hourly_files", "snapshot_readings")
 ] + [
     (reports, n)
