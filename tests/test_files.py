@@ -278,3 +278,25 @@ def test_sliced_read_fails_on_a_broken_slice(spark):
 
     with pytest.raises(Exception, match="failed"):
         read_sliced(spark, "2015-01-01 00:00:00", "2015-01-03 00:00:00", broken_vendor, parallelism=2).collect()
+
+
+def test_sql_store_reads_each_slice_as_its_own_query(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from lampyris.sources.jdbc import JdbcStore
+
+    seen = {}
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, predicates=None, properties=None):
+        seen.update(url=url, table=table, predicates=predicates, properties=properties)
+        return "rows"
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    # Made-up connection details for the test; no database is contacted.
+    store = JdbcStore(spark, "jdbc:example://telemetry-db/lights", "readings", {"user": "reader"})
+    assert store.read("2015-06-01 00:00:00", "2015-06-02 12:00:00") == "rows"
+    assert seen["table"] == "readings" and seen["properties"] == {"user": "reader"}
+    assert seen["predicates"] == [
+        "event_time >= '2015-06-01 00:00:00' AND event_time < '2015-06-02 00:00:00'",
+        "event_time >= '2015-06-02 00:00:00' AND event_time <= '2015-06-02 12:00:00'",
+    ]
