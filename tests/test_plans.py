@@ -51,3 +51,10 @@ def test_jobs_stay_on_the_jvm(spark, sf001):
         text = plan(job(spark, sf001), "simple")
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in text, (job.__name__, python_node)
+
+
+def test_order_statistics_never_gather_a_group_in_one_partition(spark, sf001):
+    jobs = [analytics.lamp_box_plots_job, analytics.lamp_outliers_job, analytics.rank_lamps_job, analytics.lamp_energy_daily_job]
+    for job in jobs:
+        text = plan(job(spark, sf001), "simple")
+        assert "SinglePartition" not in text, job.__name__
