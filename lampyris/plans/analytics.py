@@ -12,9 +12,7 @@ from lampyris.operators.merge import earliest_upload
 from lampyris.operators.pivot import to_long
 from lampyris.operators.ranking import ordered_positions, rank_by_mean, sort_positions
 from lampyris.functions import stats
-from lampyris.session import new_folder
 from lampyris.sources import tables
-from lampyris.streaming import readings as streams
 
 AVG_COLUMNS = ", ".join(f"sum({m})::DOUBLE / count({m}) AS avg_{m}" for m in schema.METRIC_COLUMNS)
 
@@ -279,32 +277,6 @@ FROM ({trend_sql(_POWER_POINTS_SQL, 'zone_path, lamp', 'temperature', 'metered_p
 """
 
 
-# -- streaming jobs over the stored readings -------------------------------------------
-
-
-def stream_late_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stored readings through late-data deduplication and read the result."""
-    work = new_folder(spark, "dedup-stream")
-    query = streams.run_dedup(spark, folder, f"{work}/out", f"{work}/checkpoint", pattern="readings.parquet")
-    query.awaitTermination()
-    return spark.read.schema(schema.READINGS).parquet(f"{work}/out")
-
-
-def stream_hourly_averages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stored readings through hourly window averages and read the final windows."""
-    work = new_folder(spark, "hourly-stream")
-    query = streams.run_hourly(spark, folder, f"{work}/out", f"{work}/checkpoint", pattern="readings.parquet")
-    query.awaitTermination()
-    return streams.current_windows(spark, f"{work}/out")
-
-
-STREAM_HOURLY_AVERAGES_SQL = f"""
-SELECT zone_path, date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
-       count(*) AS row_count, {AVG_COLUMNS}
-FROM readings GROUP BY 1, 2, 3
-"""
-
-
 # -- supply faults ---------------------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lampyris.plans import analytics, api_runs, exports, ingest, quality, reports, runs
+from lampyris.plans import analytics, api_runs, exports, ingest, quality, reports, runs, streams
 from tests.conftest import duck_rows, rows_of
 
 PAIRS = [
@@ -12,10 +12,10 @@ PAIRS = [
     for n in (
         "hourly_averages", "lamp_hourly_series", "hour_of_day_profile", "lamp_mean_stddev", "column_profile",
         "zone_domain", "yearly_rollup", "sort_readings", "rank_lamps", "measures_long_form", "lamp_box_plots",
-        "lamp_outliers", "lamp_power_trends", "lamp_trend_bands", "stream_hourly_averages", "voltage_dropouts",
+        "lamp_outliers", "lamp_power_trends", "lamp_trend_bands", "voltage_dropouts",
         "lamp_energy_daily", "dedup_readings",
     )
-] + [(ingest, n) for n in ("pivot_log_values", "merge_counts", "read_store_range")] + [
+] + [(streams, "stream_hourly_averages")] + [(ingest, n) for n in ("pivot_log_values", "merge_counts", "read_store_range")] + [
     (quality, n)
     for n in (
         "ingest_rejects", "silent_lamps", "unknown_device_values", "split_uploads", "conflicting_values",
@@ -77,7 +77,7 @@ def test_approximate_profile_is_within_its_bounds(spark, odd):
 def test_late_dedup_stream_emits_each_key_once(spark, odd):
     from lampyris.sources import tables
 
-    out = analytics.stream_late_dedup_job(spark, odd)
+    out = streams.stream_late_dedup_job(spark, odd)
     keys = tables.readings(spark, odd).select("zone_path", "lamp", "event_time").distinct()
     assert out.count() == keys.count() == out.select("zone_path", "lamp", "event_time").distinct().count()
     assert out.exceptAll(tables.readings(spark, odd)).count() == 0
