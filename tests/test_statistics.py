@@ -183,3 +183,27 @@ def test_zone_subtree_matching_is_exact(spark):
     zones = ["A/B", "A/B/C", "A/BC", "a/B", "A/B ", "A"]
     df = spark.createDataFrame([(z,) for z in zones], "zone_path string")
     assert sorted(r[0] for r in under_zone(df, "A/B").collect()) == ["A/B", "A/B/C"]
+
+
+def test_positions_hold_for_random_groups(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows = st.lists(
+        st.tuples(st.sampled_from(["a", "b", "hot", None]), st.integers(-5, 5), st.integers(0, 3)),
+        min_size=1,
+        max_size=300,
+    )
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows)
+    def check(data):
+        indexed = [(g, v, w, i) for i, (g, v, w) in enumerate(data)]
+        df = spark.createDataFrame(indexed, "g string, v int, w int, id int")
+        got = {r["id"]: (r["pos"], r["total"]) for r in ordered_positions(df, ["v", "id"], ["g"], weight="w", position="pos", group_size="total").collect()}
+        pdf = pd.DataFrame(indexed, columns=["g", "v", "w", "id"]).fillna({"g": "<null>"}).sort_values(["g", "v", "id"])
+        pdf["pos"] = pdf.groupby("g")["w"].cumsum()
+        pdf["total"] = pdf.groupby("g")["w"].transform("sum")
+        assert got == {i: (p, t) for i, p, t in zip(pdf["id"], pdf["pos"], pdf["total"])}
+
+    check()
