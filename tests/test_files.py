@@ -300,3 +300,15 @@ def test_sql_store_reads_each_slice_as_its_own_query(spark, monkeypatch):
         "event_time >= '2015-06-01 00:00:00' AND event_time < '2015-06-02 00:00:00'",
         "event_time >= '2015-06-02 00:00:00' AND event_time <= '2015-06-02 12:00:00'",
     ]
+
+
+def test_hourly_export_reads_back_unchanged(spark, odd):
+    from lampyris.sources import tables
+
+    readings = tables.readings(spark, odd)
+    folder = new_folder(spark, "test-hourly-roundtrip")
+    written = csv_export.write_hourly(readings, folder, "2015-06-02 00:00:00")
+    assert written.count() > 0
+    back = csv_export.read_range(spark, folder)
+    period = readings.where((F.col("event_time") >= ts("2015-06-01 00:00:00")) & (F.col("event_time") < ts("2015-06-02 00:00:00")))
+    assert rows_of(back) == rows_of(period)
