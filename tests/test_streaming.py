@@ -124,3 +124,22 @@ def test_dedup_stream_restart_does_not_emit_a_key_twice(spark, sf001):
     out = spark.read.parquet(f"{work}/out")
     keys = out.select("zone_path", "lamp", "event_time")
     assert keys.count() == keys.distinct().count() == readings.select("zone_path", "lamp", "event_time").distinct().count()
+
+
+def test_windows_far_behind_the_newest_event_are_final(spark):
+    source, work = new_folder(spark, "test-late-landing"), new_folder(spark, "test-late-out")
+    early = R.readings(
+        spark,
+        [
+            dict(zone_path="A/B", lamp="L1", event_time="2015-06-01 10:10:00", main_voltage="230"),
+            dict(zone_path="A/B", lamp="L1", event_time="2015-06-05 10:10:00", main_voltage="231"),
+        ],
+    )
+    early.coalesce(1).write.mode("append").parquet(source)
+    streams.run_hourly(spark, source, f"{work}/out", f"{work}/ck").awaitTermination()
+    # A row for 2015-06-01 10:00 arrives after the stream has seen 2015-06-05: it is too late.
+    late = R.readings(spark, [dict(zone_path="A/B", lamp="L2", event_time="2015-06-01 10:20:00", main_voltage="100")])
+    late.coalesce(1).write.mode("append").parquet(source)
+    streams.run_hourly(spark, source, f"{work}/out", f"{work}/ck").awaitTermination()
+    got = {str(r["window_start"]): (r["row_count"], r["avg_main_voltage"]) for r in streams.current_windows(spark, f"{work}/out").collect()}
+    assert got == {"2015-06-01 10:00:00": (1, 230.0), "2015-06-05 10:00:00": (1, 231.0)}
