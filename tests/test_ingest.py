@@ -250,3 +250,19 @@ def test_reads_of_ranges_without_stored_dates(spark):
     assert store.read("2015-07-01 00:00:00", "2015-07-02 00:00:00").count() == 0
     assert store.read("2015-05-31 00:00:00", "2015-06-02 00:00:00").count() == 1
     assert store.read("2014-01-01 00:00:00", "2016-01-01 00:00:00").count() == 1
+
+
+def test_ingest_under_a_root_zone(spark, fleet):
+    store = make_store(spark, [dict(zone_path="A/Z", lamp="Z1", event_time="2015-05-01 10:00:00", update_time="2015-05-01 10:30:00")])
+    log = R.log_values(
+        spark,
+        [
+            (1, "2015-06-01 10:00:00", "2015-06-01 10:10:00", "Temperature", "30"),  # A/B
+            (4, "2015-06-01 10:00:00", "2015-06-01 10:10:00", "Temperature", "31"),  # A/B/C
+            (5, "2015-06-01 10:00:00", "2015-06-01 10:10:00", "Temperature", "32"),  # A/BC, outside the root
+        ],
+    )
+    report = ingest.ingest_window(spark, log, fleet, store, "2015-06-01 00:00:00", "2015-06-02 00:00:00", root=ZONE)
+    assert report.fetched_rows == 2 and report.new_rows == 2
+    got = sorted((r["zone_path"], r["lamp"]) for r in store.read().collect())
+    assert got == [("A/B", "L1"), ("A/B/C", "000123"), ("A/Z", "Z1")]
