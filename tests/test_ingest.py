@@ -266,3 +266,12 @@ def test_ingest_under_a_root_zone(spark, fleet):
     assert report.fetched_rows == 2 and report.new_rows == 2
     got = sorted((r["zone_path"], r["lamp"]) for r in store.read().collect())
     assert got == [("A/B", "L1"), ("A/B/C", "000123"), ("A/Z", "Z1")]
+
+
+def test_reversed_backfill_is_rejected_before_the_store_is_touched(spark, fleet):
+    store = make_store(spark, [dict(zone_path=ZONE, lamp="L1", event_time="2015-06-01 10:00:00", update_time="2015-06-01 10:30:00")] * 2)
+    log = R.log_values(spark, [(1, "2015-06-01 10:00:00", "2015-06-01 10:10:00", "Temperature", "30")])
+    before = rows_of(store.read())
+    with pytest.raises(ValueError):
+        ingest.backfill(spark, log, fleet, store, "2015-07-01 00:00:00", "2015-06-01 00:00:00")
+    assert rows_of(store.read()) == before
