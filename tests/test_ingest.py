@@ -275,3 +275,18 @@ def test_reversed_backfill_is_rejected_before_the_store_is_touched(spark, fleet)
     with pytest.raises(ValueError):
         ingest.backfill(spark, log, fleet, store, "2015-07-01 00:00:00", "2015-06-01 00:00:00")
     assert rows_of(store.read()) == before
+
+
+def test_append_keeps_repeated_keys(spark, fleet):
+    stored = [dict(zone_path=ZONE, lamp="L1", event_time="2015-06-01 10:00:00", update_time="2015-06-01 10:30:00", temperature="20")]
+    store = make_store(spark, stored)
+    log = R.log_values(
+        spark,
+        [
+            (1, "2015-06-01 10:00:00", "2015-06-01 10:10:00", "Temperature", "30"),
+            (1, "2015-06-02 00:00:00", "2015-06-02 00:10:00", "Temperature", "31"),  # at the window end: not appended
+        ],
+    )
+    ingest.append_window(spark, log, fleet, store, "2015-06-01 00:00:00", "2015-06-02 00:00:00")
+    got = sorted((str(r["event_time"]), float(r["temperature"])) for r in store.read().collect())
+    assert got == [("2015-06-01 10:00:00", 20.0), ("2015-06-01 10:00:00", 30.0)]
