@@ -290,3 +290,17 @@ def test_append_keeps_repeated_keys(spark, fleet):
     ingest.append_window(spark, log, fleet, store, "2015-06-01 00:00:00", "2015-06-02 00:00:00")
     got = sorted((str(r["event_time"]), float(r["temperature"])) for r in store.read().collect())
     assert got == [("2015-06-01 10:00:00", 20.0), ("2015-06-01 10:00:00", 30.0)]
+
+
+def test_rejected_and_kept_rows_are_exactly_the_input(spark, odd):
+    from lampyris import schema
+    from lampyris.plans import quality
+    from lampyris.sources import tables
+
+    log, devices = tables.log_values(spark, odd), tables.devices(spark, odd)
+    reasons = quality.reject_reason(log, devices)
+    kept = ingest.kept_rows(ingest.fetched_rows(log, devices)).select(*schema.LOG_COLUMNS)
+    rejected = quality.ingest_rejects(log, devices).select(*schema.LOG_COLUMNS)
+    assert reasons.count() == log.count()
+    assert kept.unionAll(rejected).exceptAll(log).count() == 0
+    assert log.exceptAll(kept.unionAll(rejected)).count() == 0
