@@ -1,4 +1,9 @@
-"""Fleet analytics over the stored readings table."""
+"""Fleet analytics over the stored readings table.
+
+Hourly and hour-of-day means, per-lamp spread, column profiles, yearly totals, a total
+sort order, lamp ranking, unpivoted measures, deduplicated readings, box plots and
+outliers, trend lines and bands, zero-voltage days and daily energy use.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampyris import schema
+from lampyris.functions import stats
 from lampyris.functions.times import floor_hour
 from lampyris.operators import aggregates, boxplot, filters, trend
 from lampyris.operators.merge import earliest_upload
 from lampyris.operators.pivot import to_long
 from lampyris.operators.ranking import ordered_positions, rank_by_mean, sort_positions
-from lampyris.functions import stats
 from lampyris.sources import tables
 
 AVG_COLUMNS = ", ".join(f"sum({m})::DOUBLE / count({m}) AS avg_{m}" for m in schema.METRIC_COLUMNS)
