@@ -50,6 +50,18 @@ def window_anchors(texts: Texts, words: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, content, sliding(dense, WINDOW - ANCHOR + 1, np.minimum)[at]
 
 
+def apart(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that differ between texts."""
+    return hashes ^ (owner.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def anchors(docs: DataFrame) -> DataFrame:
     """The anchors of each document and at how many places each stands: row, anchor, n."""
 
@@ -59,17 +71,15 @@ def anchors(docs: DataFrame) -> DataFrame:
                 texts = Texts(part.column("text"))
                 words = texts.word_hashes()
                 at, _, chosen = window_anchors(texts, words)
-                owner = texts.text_of_word
+                wanted = np.unique(apart(chosen, texts.text_of_word[at]))
                 place, grams = texts.windows(ANCHOR, words)
-                # A place counts if it is the anchor of a window around it.
-                pairs = np.unique(np.stack([owner[at].astype(np.uint64), chosen], axis=1), axis=0) if len(at) else np.zeros((0, 2), np.uint64)
-                order = np.lexsort((grams, owner[place]))
-                salted = grams[order] ^ (owner[place][order].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-                keys, n = np.unique(salted, return_counts=True)
-                wanted = pairs[:, 1] ^ (pairs[:, 0] * np.uint64(0xD6E8FEB86659FD93))
-                counts = n[np.searchsorted(keys, wanted)] if len(wanted) else np.zeros(0, np.int64)
-                rows = part.column("row").take(pa.array(pairs[:, 0].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(pairs[:, 1].view(np.int64)), pa.array(counts.astype(np.int32))], ["row", "anchor", "n"])
+                owner = texts.text_of_word[place]
+                held = among(apart(grams, owner), wanted)
+                owner, grams = owner[held], grams[held]
+                _, first, n = np.unique(apart(grams, owner), return_index=True, return_counts=True)
+                rows = part.column("row").take(pa.array(owner[first]))
+                anchor = pa.array(grams[first].view(np.int64))
+                yield pa.RecordBatch.from_arrays([rows, anchor, pa.array(n.astype(np.int32))], ["row", "anchor", "n"])
 
     return docs.mapInArrow(run, "row long, anchor long, n int")
 
@@ -84,9 +94,9 @@ def windows(suspects: DataFrame) -> DataFrame:
                 at, content, chosen = window_anchors(texts, texts.word_hashes())
                 known = part.column("anchors")
                 keys = known.flatten().to_numpy().view(np.uint64)
-                salt = np.arange(len(texts), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+                keys = np.sort(apart(keys, np.repeat(np.arange(len(texts)), known.value_lengths().to_numpy())))
                 owner = texts.text_of_word[at]
-                mine = np.isin(chosen ^ salt[owner], keys ^ np.repeat(salt, known.value_lengths().to_numpy()))
+                mine = among(apart(chosen, owner), keys)
                 at, content, owner = at[mine], content[mine], owner[mine]
                 rows = part.column("row").take(pa.array(owner))
                 places = (at - texts.first[owner]).astype(np.int32)
@@ -131,7 +141,8 @@ def remove_recurring(docs: DataFrame) -> DataFrame:
     found = anchors(rows.select("row", "text"))
     again = found.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
     listed = found.select("row", "anchor").join(again, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-    seen = windows(rows.join(listed, "row").select("row", "text", "anchors"))
+    # Both joins of the texts take the same columns, so that Spark shuffles the texts once.
+    seen = windows(rows.join(listed, "row"))
     twice = seen.groupBy("content").agg(F.count("*").alias("total")).where("total > 1")
     confirmed = seen.join(twice, "content").groupBy("row").agg(F.collect_set("at").alias("confirmed"))
 
@@ -150,7 +161,7 @@ def remove_recurring(docs: DataFrame) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    return rows.join(confirmed, "row", "left").select("doc_id", "text", "confirmed").mapInArrow(
+    return rows.join(confirmed, "row", "left").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, text string"
     )
 
