@@ -238,6 +238,12 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def deduplicate(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The documents without those that aren't the first of their group."""
+    others = groups(docs.select("doc_id", "text"), percent).where("not kept").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share 85 percent of their shingles or more."""
     return groups(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)
