@@ -37,7 +37,7 @@ from lampyris.llm.words import Texts, slices, with_text_columns
 
 SPACE = "▁"
 # Text of the documents that share one lookup; a block is in one worker's memory.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 10_000_000
 
 
 class Pieces:
@@ -78,6 +78,16 @@ class Pieces:
         return found
 
 
+    def spelled_all(self, words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words (word, ends), one after the other, and how many each has."""
+        flat, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for batch in words.to_batches(max_chunksize=10_000):  # lists of numbers take much memory
+            ids = [self.spelled(w, e) for w, e in zip(batch.column("word").to_pylist(), batch.column("ends").to_pylist())]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter((i for x in ids for i in x), np.int32, int(lengths[-1].sum())))
+        return np.concatenate(flat), np.concatenate(lengths)
+
+
 def runs(column: pa.Array, joined: np.ndarray) -> tuple[Texts, np.ndarray, np.ndarray]:
     """The texts with marked spaces, and where their words start and end."""
     marked = pc.replace_substring(column.fill_null("").cast(pa.large_string()), " ", SPACE)
@@ -156,11 +166,9 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def look_up(rows: pa.Table, found: pa.Table) -> pa.Table:
         folded = Texts(found.column("word").combine_chunks())
         keys = folded.hashes(folded.bounds[:-1], folded.bounds[1:])
-        ids = [pieces.spelled(w, e) for w, e in zip(found.column("word").to_pylist(), found.column("ends").to_pylist())]
+        flat, lengths = pieces.spelled_all(found)
         order = np.argsort(keys)
-        keys, lengths = keys[order], np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, firsts = np.array([i for x in ids for i in x], np.int32), (np.cumsum(lengths) - lengths)[order]
-        lengths = lengths[order]
+        keys, firsts, lengths = keys[order], (np.cumsum(lengths) - lengths)[order], lengths[order]
         out = []
         for batch in rows.combine_chunks().to_batches():
             for part in slices(batch, "text"):
@@ -169,12 +177,10 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
                 at = np.minimum(np.searchsorted(keys, mine), max(len(keys) - 1, 0))
                 there = keys[at] == mine if len(keys) else np.zeros(len(mine), bool)
                 # Words without an edge are spelled by their characters.
-                data, plain = texts.data.tobytes(), []
-                for i in first[~there]:
-                    word = data[starts[i] : ends[i]].decode()
-                    plain.append(pieces.spelled(word, "1" * (len(word) + 1)))
-                own_lengths = np.fromiter(map(len, plain), np.int64, len(plain))
-                values = np.concatenate([flat, np.array([i for x in plain for i in x], np.int32)])
+                data = texts.data.tobytes()
+                plain = [data[starts[i] : ends[i]].decode() for i in first[~there]]
+                own, own_lengths = pieces.spelled_all(pa.table({"word": pa.array(plain, pa.string()), "ends": pa.array(["1" * (len(w) + 1) for w in plain], pa.string())}))
+                values = np.concatenate([flat, own])
                 begin, size = np.zeros(len(mine), np.int64), np.zeros(len(mine), np.int64)
                 begin[there], size[there] = firsts[at[there]], lengths[at[there]]
                 begin[~there], size[~there] = len(flat) + np.cumsum(own_lengths) - own_lengths, own_lengths
