@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Bytes of text worked on at once; the arrays below need some 40 bytes for each.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_000_000
 
 _random = np.random.default_rng(20150601)
 _BYTE_VALUES = _random.integers(0, 2**64, 256, dtype=np.uint64)
