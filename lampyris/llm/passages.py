@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampyris.llm.words import Texts, slices
+from lampyris.llm.words import Texts, among, slices
 
 WINDOW = 35
 ANCHOR = 16
@@ -55,13 +55,6 @@ def apart(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return hashes ^ (owner.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values are in the sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
 def anchors(docs: DataFrame) -> DataFrame:
     """The anchors of each document and at how many places each stands: row, anchor, n."""
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lampyris.llm.words import Texts, slices
+from lampyris.llm.words import Texts, among, slices
 from lampyris.session import new_folder
 
 BLOCK_IDS = 65_536
@@ -68,11 +69,10 @@ class Encoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        order = np.argsort(known := np.concatenate([self.known, hashes]), kind="stable")
-        self.known = known[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
+        at = np.searchsorted(self.known, hashes)  # both are sorted and stay so
+        self.known = np.insert(self.known, at, hashes)
+        self.starts, self.lengths = np.insert(self.starts, at, starts), np.insert(self.lengths, at, lengths)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text followed by the end id, and how many each has."""
@@ -88,7 +88,7 @@ class Encoder:
         keys, firsts, where = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = np.flatnonzero(~np.isin(keys, self.known, assume_unique=True))
+        new = np.flatnonzero(~among(keys, self.known))
         if len(new):
             raw = data.tobytes()
             self.learn(keys[new], [raw[starts[i] : ends[i]].decode() for i in firsts[new]])
