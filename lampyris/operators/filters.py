@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lampyris.functions.times import ntz
 
@@ -57,5 +59,19 @@ def in_zones(df: DataFrame, zones, column: str = "zone_path") -> DataFrame:
 
 
 def in_bounds(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Inclusive bounds on a raw measure before aggregation; null values fail."""
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    """Inclusive bounds on a raw measure before aggregation; null values fail.
+
+    A bound that the column's decimal type can hold is given in that type, so that the
+    filter reaches the scan and skips row groups.
+    """
+    kind = df.schema[column].dataType
+
+    def bound(value) -> Column:
+        if isinstance(kind, T.DecimalType):
+            exact = Decimal(str(value))
+            whole = kind.precision - kind.scale
+            if exact == round(exact, kind.scale) and abs(exact) < 10**whole:
+                return F.lit(exact).cast(kind)
+        return F.lit(value)
+
+    return df.where(F.col(column).between(bound(lo), bound(hi)))

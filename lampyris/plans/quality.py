@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lampyris import schema
 from lampyris.functions.times import plus_seconds, seconds_between
@@ -163,7 +164,9 @@ def ingest_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every rejected log row beside a store folder and read the quarantine back."""
     path = new_folder(spark, "quarantine")
     write_quarantine(ingest_rejects(tables.log_values(spark, folder), tables.devices(spark, folder)), path)
-    return spark.read.parquet(path).select(*schema.LOG_COLUMNS, "reason")
+    # The schema is declared because a quarantine without rows has no file to take it from.
+    columns = T.StructType([*schema.LOG_VALUES.fields, T.StructField("reason", T.StringType())])
+    return spark.read.schema(columns).parquet(path).select(*schema.LOG_COLUMNS, "reason")
 
 
 INGEST_REJECTS_SQL = f"""

@@ -14,10 +14,18 @@ from lampyris.session import new_folder
 from lampyris.streaming import readings as streams
 
 
+def table_files(folder: str, name: str) -> str:
+    """A pattern for a table's files that a stream can read, be the table one file or a folder of them.
+
+    A stream's source must be a folder or a pattern; this pattern has one match.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_late_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored readings through late-data deduplication and read the result."""
     work = new_folder(spark, "dedup-stream")
-    query = streams.run_dedup(spark, folder, f"{work}/out", f"{work}/checkpoint", pattern="readings.parquet")
+    query = streams.run_dedup(spark, table_files(folder, "readings"), f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(schema.READINGS).parquet(f"{work}/out")
 
@@ -25,7 +33,7 @@ def stream_late_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_averages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored readings through hourly window averages and read the final windows."""
     work = new_folder(spark, "hourly-stream")
-    query = streams.run_hourly(spark, folder, f"{work}/out", f"{work}/checkpoint", pattern="readings.parquet")
+    query = streams.run_hourly(spark, table_files(folder, "readings"), f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     return streams.current_windows(spark, f"{work}/out")
 
