@@ -33,11 +33,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from lampyris.llm.token_files import gathered
-from lampyris.llm.words import Texts, slices, with_text_columns
+from lampyris.llm.words import Texts, slices
 
 SPACE = "▁"
 # Text of the documents that share one lookup; a block is in one worker's memory.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 8_000_000
+# Stands between the words of a list; no piece of a model holds it, so no word of two characters does.
+BETWEEN = "\0"
 
 
 class Pieces:
@@ -77,7 +79,6 @@ class Pieces:
             start = end
         return found
 
-
     def spelled_all(self, words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many words (word, ends), one after the other, and how many each has."""
         flat, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -109,17 +110,18 @@ def runs(column: pa.Array, joined: np.ndarray) -> tuple[Texts, np.ndarray, np.nd
 def segmented(words: DataFrame, pieces: Pieces) -> DataFrame:
     """Fold each word's lattice: block, word, and ends, with a 1 wherever a part begins or ends.
 
-    ``words`` has block, number (unique in its block) and word, and is partitioned by block.
+    ``words`` has block and word, each pair once, and is partitioned by block. Words without an
+    edge are left out.
     """
     spark, size = words.sparkSession, F.length("word")
     starts = F.explode(F.sequence(F.lit(0), size - 2))
     ends = F.explode(F.sequence(F.col("start") + 2, F.least(size, F.col("start") + pieces.longest)))
-    substrings = words.where(size > 1).select("block", "number", "word", starts.alias("start"))
-    substrings = substrings.select("block", "number", "word", "start", ends.alias("end"))
+    substrings = words.where(size > 1).select("block", "word", starts.alias("start"))
+    substrings = substrings.select("block", "word", "start", ends.alias("end"))
     substrings = substrings.withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
     # An edge is one number, which sorts by rank and then from the left.
     edge = F.expr("rank * 1099511627776 + start * 1024 + (end - start)")
-    edges = substrings.join(F.broadcast(pieces.table(spark)), "piece").select("block", "number", "word", edge.alias("edge"))
+    edges = substrings.join(F.broadcast(pieces.table(spark)), "piece").select("block", "word", edge.alias("edge"))
 
     def join_parts(ends, edge):
         start = F.shiftright(edge, 10).bitwiseAND(F.lit(2**30 - 1)).cast("int")
@@ -128,7 +130,7 @@ def segmented(words: DataFrame, pieces: Pieces) -> DataFrame:
         two = part.startswith("1") & part.endswith("1") & (F.replace(part, F.lit("0"), F.lit("")) == "111")
         return F.when(two, F.overlay(ends, F.repeat(F.lit("0"), length - 1), start + 2)).otherwise(ends)
 
-    grouped = edges.groupBy("block", "number").agg(F.first("word").alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
+    grouped = edges.groupBy("block", "word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     folded = F.aggregate("edges", F.repeat(F.lit("1"), size + 1), join_parts)
     return grouped.select("block", "word", folded.alias("ends"))
 
@@ -155,17 +157,16 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
                     seen[number] = np.concatenate([known, keys[new]])
                     data = texts.data.tobytes()
                     words = [data[starts[i] : ends[i]].decode() for i in first[new]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([number] * len(words), pa.int32()), pa.array(np.arange(len(words)) + len(known)), pa.array(words, pa.string())],
-                        ["block", "number", "word"],
-                    )
+                    listed = BETWEEN.join(w for w in words if len(w) > 1)
+                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([listed])], ["block", "words"])
 
-    words = blocks.mapInArrow(distinct, "block int, number long, word string").repartition(n, "block")
+    lists = blocks.mapInArrow(distinct, "block int, words string").repartition(n, "block")
+    words = lists.select("block", F.explode(F.split("words", BETWEEN)).alias("word"))
     schema = StructType([*kept, StructField("pieces", ArrayType(IntegerType()))])
 
     def look_up(rows: pa.Table, found: pa.Table) -> pa.Table:
-        folded = Texts(found.column("word").combine_chunks())
-        keys = folded.hashes(folded.bounds[:-1], folded.bounds[1:])
+        folded = [Texts(b.column("word")) for b in found.to_batches(max_chunksize=10_000)]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(t.hashes(t.bounds[:-1], t.bounds[1:]) for t in folded)])
         flat, lengths = pieces.spelled_all(found)
         order = np.argsort(keys)
         keys, firsts, lengths = keys[order], (np.cumsum(lengths) - lengths)[order], lengths[order]
@@ -196,20 +197,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text that the ids in ``pieces`` spell."""
-    texts = Pieces(model).texts
-    every, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
-    starts = np.cumsum(lengths) - lengths
-
-    def compute(part: pa.RecordBatch) -> list:
-        column = part.column("pieces")
-        ids = column.flatten().to_numpy()
-        sums = np.concatenate([[0], np.cumsum(lengths[ids])])
-        ends = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
-        data = gathered(every, starts[ids], lengths[ids]).tobytes()
-        spelled = [data[a:b].decode(errors="replace") for a, b in zip(sums[ends], sums[ends[1:]])]
-        return [pa.array([s.replace(SPACE, " ")[1:] for s in spelled], pa.string())]
-
-    return with_text_columns(encoded, "decoded string", compute)
+    # The bytes of each piece in hexadecimal, by id: one constant array for Spark to look ids up in.
+    table = F.split(F.lit(" ".join(t.hex() for t in Pieces(model).texts)), " ")
+    spelled = F.array_join(F.transform("pieces", lambda i: F.get(table, i)), "")
+    text = F.make_valid_utf8(F.unhex(spelled).cast("string"))
+    return encoded.withColumn("decoded", F.coalesce(F.substring(F.replace(text, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1), F.lit("")))
 
 
 def model_file(path: str | None = None) -> bytes:
