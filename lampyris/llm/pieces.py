@@ -38,6 +38,8 @@ from lampyris.llm.words import Texts, slices
 SPACE = "▁"
 # Text of the documents that share one lookup; a block is in one worker's memory.
 BLOCK_BYTES = 8_000_000
+# Text cut into words at once, which takes some hundred bytes for each.
+SLICE_BYTES = 250_000
 # Stands between the words of a list; no piece of a model holds it, so no word of two characters does.
 BETWEEN = "\0"
 
@@ -130,7 +132,8 @@ def segmented(words: DataFrame, pieces: Pieces) -> DataFrame:
         two = part.startswith("1") & part.endswith("1") & (F.replace(part, F.lit("0"), F.lit("")) == "111")
         return F.when(two, F.overlay(ends, F.repeat(F.lit("0"), length - 1), start + 2)).otherwise(ends)
 
-    grouped = edges.groupBy("block", "word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    # The word comes first because sorting compares the first key fastest.
+    grouped = edges.groupBy("word", "block").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     folded = F.aggregate("edges", F.repeat(F.lit("1"), size + 1), join_parts)
     return grouped.select("block", "word", folded.alias("ends"))
 
@@ -149,7 +152,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for number in pc.unique(batch.column("_block")).to_pylist():
                 rows = batch.filter(pc.equal(batch.column("_block"), number))
-                for part in slices(rows, "text"):
+                for part in slices(rows, "text", SLICE_BYTES):
                     texts, starts, ends = runs(part.column("text"), pieces.joined)
                     keys, first = np.unique(texts.hashes(starts, ends), return_index=True)
                     known = seen.get(number, np.zeros(0, np.uint64))
@@ -172,7 +175,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         keys, firsts, lengths = keys[order], (np.cumsum(lengths) - lengths)[order], lengths[order]
         out = []
         for batch in rows.combine_chunks().to_batches():
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 texts, starts, ends = runs(part.column("text"), pieces.joined)
                 mine, first, where = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
                 at = np.minimum(np.searchsorted(keys, mine), max(len(keys) - 1, 0))
