@@ -199,7 +199,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add ``decoded``, the text that the ids in ``pieces`` spell."""
+    """Add ``decoded``, the text that the ids in ``pieces`` spell; null pieces spell an empty one."""
     # The bytes of each piece in hexadecimal, by id: one constant array for Spark to look ids up in.
     table = F.split(F.lit(" ".join(t.hex() for t in Pieces(model).texts)), " ")
     spelled = F.array_join(F.transform("pieces", lambda i: F.get(table, i)), "")

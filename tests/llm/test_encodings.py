@@ -28,6 +28,16 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert r.decoded == text
 
 
+def test_pieces_with_clashing_columns_and_without_rows(spark):
+    model = pieces.model_file()
+    columns = "doc_id long, text string, pieces string, decoded string, block int, word string"
+    docs = spark.createDataFrame([(1, "one  two", "x", "x", 7, "w"), (1, "one  two", "x", "x", 7, "w"), (2, None, None, None, None, None)], columns)
+    rows = pieces.decode(pieces.encode(docs, model), model).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.decoded, r.block, r.word) for r in rows] == [(1, "one  two", 7, "w")] * 2 + [(2, "", None, None)]
+    assert rows[0].pieces == rows[1].pieces and rows[2].pieces == []
+    assert pieces.decode(pieces.encode(docs.limit(0), model), model).collect() == []
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 def test_token_files_return_the_ids(spark, bits):
     definition = token_files.tokenizer_definition()
