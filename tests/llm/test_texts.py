@@ -42,6 +42,17 @@ def test_gibberish_lies_outside_the_band(spark):
     assert not kept[60] and sum(kept.values()) >= 58
 
 
+def test_copies_of_one_text_do_not_widen_the_band(spark):
+    # A text that is partly gibberish, made up for the test, and many copies of another one.
+    junk = " ".join("".join("qxzjwkv"[(i * j) % 7] for j in range(1, 8)) for i in range(1, 40))
+    copied = " ".join(str(i * 7919 % 1000) for i in range(200))
+    texts = [prose(100 + i, 150) for i in range(60)] + [junk + " " + prose(1, 120)] + [copied] * 60
+    docs = documents(spark, texts).withColumn("lang", F.lit("en"))
+    kept = {r.doc_id: r.kept for r in quality.judge(docs).select("doc_id", "kept").collect()}
+    assert len(kept) == 121 and not kept[60]
+    assert sum(kept[i] for i in range(60)) >= 58
+
+
 # Addresses, numbers and keys below are made up for the test.
 PRIVATE = "Ask a.b@mail.example.com or +1 (555) 010-2030 at 10.0.0.254, card 4111 1111 1111 1111, not 300.1.1.1."
 
