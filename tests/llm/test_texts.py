@@ -77,6 +77,15 @@ def test_redaction_keeps_columns_and_finds_keys_like_known_ones(spark):
     assert sum("[SECRET]" in (t or "") for t in rows.values()) >= 60
 
 
+def test_credentials_made_of_letters_are_learned_and_found(spark):
+    # Passwords made up for the test, in texts without any digit or @.
+    names = ["".join(w.title() for w in re.findall("[a-z]+", prose(i, 8))) for i in range(90)]
+    texts = [f'{prose(i, 20)} extraordinary{"ly" * (i % 3)} {prose(i + 500, 3)} password = "{n}" end' for i, n in enumerate(names)]
+    docs = documents(spark, texts)
+    found = pii.find(docs, pii.train(docs)).collect()
+    assert sum(any(texts[r.doc_id][s.start : s.end] == names[r.doc_id] for s in r.spans) for r in found) >= 80
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     bad = ["Tafel grubnik mire.", "You grubnik!", "Such a vorpid one.", "Vorpid and worse."]
     texts = [prose(i, 60) + "\n" + (bad[i % 4] + " " if i % 3 == 0 else "") + prose(1000 + i, 30) for i in range(300)]
