@@ -86,6 +86,15 @@ def test_credentials_made_of_letters_are_learned_and_found(spark):
     assert sum(any(texts[r.doc_id][s.start : s.end] == names[r.doc_id] for s in r.spans) for r in found) >= 80
 
 
+def test_frequent_spans_do_not_fill_the_sample(spark):
+    # Tokens made up for the test.
+    texts = [f'extraordinary{i:03} token = "{i:03}9f3a7c5e1b8d"' for i in range(30) for _ in range(40)]
+    drawn = pii.sample(documents(spark, texts).repartition(3), most=20).to_pylist()
+    for known in (True, False):
+        spans = [r["span"] for r in drawn if r["known"] == known]
+        assert len(spans) == len(set(spans)) == 20
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     bad = ["Tafel grubnik mire.", "You grubnik!", "Such a vorpid one.", "Vorpid and worse."]
     texts = [prose(i, 60) + "\n" + (bad[i % 4] + " " if i % 3 == 0 else "") + prose(1000 + i, 30) for i in range(300)]
