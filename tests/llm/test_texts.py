@@ -57,6 +57,13 @@ def test_copies_of_one_text_do_not_widen_the_band(spark):
 PRIVATE = "Ask a.b@mail.example.com or +1 (555) 010-2030 at 10.0.0.254, card 4111 1111 1111 1111, not 300.1.1.1."
 
 
+@pytest.fixture(scope="module")
+def trees(spark):
+    """Trees that learned from made-up tokens and long words."""
+    texts = [f'{prose(i, 30)} extraordinary{prose(i, 1)} token = "{i:x}{"9f3a7c5e1b8d2046" * 2}"' for i in range(16, 200)]
+    return pii.train(documents(spark, texts))
+
+
 def test_exact_spans():
     found = [(k, PRIVATE[a:b]) for k, a, b in pii.exact_spans(PRIVATE)]
     assert found == [("email", "a.b@mail.example.com"), ("ip", "10.0.0.254"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-2030")]
@@ -86,6 +93,21 @@ def test_credentials_made_of_letters_are_learned_and_found(spark):
     assert sum(any(texts[r.doc_id][s.start : s.end] == names[r.doc_id] for s in r.spans) for r in found) >= 80
 
 
+# Made up for the test.
+@pytest.mark.parametrize("value", [
+    "(017) 555-7713", "123-45-6789", "1234 5678 9012", "hunter22", "jane.roe at example dot com",
+])
+def test_other_personal_data_is_proposed_and_found(trees, value):
+    text = f"The password: {value} there" if value == "hunter22" else f"Here {value} there"
+    assert value in [text[a:b] for a, b in pii.candidates(text)]
+    assert [("secret", text.index(value), text.index(value) + len(value))] == pii.all_spans([text], trees)[0]
+
+
+def test_dates_and_common_words_stay(trees):
+    texts = ["On 2023-01-15 it was", "from 1990-1995 and", "The password: required here", "We met at home. Then", "10 000 000 people"]
+    assert pii.all_spans(texts, trees) == [[]] * len(texts)
+
+
 def test_frequent_spans_do_not_fill_the_sample(spark):
     # Tokens made up for the test.
     texts = [f'extraordinary{i:03} token = "{i:03}9f3a7c5e1b8d"' for i in range(30) for _ in range(40)]
