@@ -22,8 +22,8 @@ _random = np.random.default_rng(20150601)
 _BYTE_VALUES = _random.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -57,14 +57,18 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Texts:
-    """The bytes of a column of texts, where each text and word lies, and their hashes."""
+    """The bytes of a column of texts, where each text and word lies, and their hashes.
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    Each byte is first replaced by its entry in ``table``, where one is given.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = False, table: np.ndarray | None = None):
         column = column.fill_null("").cast(pa.large_string())
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
         raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None else np.zeros(0, np.uint8)
-        self.data = _LOWER[raw] if lower else raw
+        table = LOWER if lower else table
+        self.data = raw if table is None else table[raw]
         self.bounds = bounds - bounds[0]
         solid = ~_SPACE[self.data]
         opens, closes = solid.copy(), solid.copy()
