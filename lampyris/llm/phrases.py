@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampyris.llm.words import LOWER, Texts, mixed, slices
+from lampyris.operators.ranking import ordered_positions
 from lampyris.session import ensure_checkpoint_dir
 
 LONGEST = 3
@@ -230,8 +231,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = PER_LANGUAGE) -
     # Whole decimals of up to 38 digits keep the arithmetic exact.
     exact = "transform(cuts, (c, k) -> struct(cast((1000000BD * cast(n as decimal(16, 0)) * n) div (cast(c.l as decimal(19, 0)) * c.r) as long) as score, k, c.l, c.r))"
     scored = two.unionByName(three).withColumn("cut", F.array_min(F.expr(exact)))
-    best = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("n").desc(), F.col("phrase"))
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # A language may have any number of phrases, so they are ranked over all partitions.
+    best = [F.col("cut.score").desc(), F.col("n").desc(), F.col("phrase")]
+    ranked = ordered_positions(scored, best, ["lang"], position="rank").where(F.col("rank") <= top)
     totals = every.groupBy("lang").agg(F.sum("n").alias("words"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("words").alias("n"), "cut.score"
