@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,28 +116,29 @@ def ingest_window(
     New rows come from log rows with ``start <= event_time < end``; stored rows are those
     with ``start <= event_time <= end``. Per (zone, lamp, event time) one row is kept:
     stored before new, then earliest update time, nulls last. When no log row of a
-    selected device and metric falls in the window, the store is left as it was.
+    selected device and metric falls in the window, the store is left as it was. Only
+    dates that change are written: those with a new key, or with a stored key that repeats.
     """
     s, e = as_datetime(start), as_datetime(end)
     if e < s:
         raise ValueError(f"window end {e} is before its start {s}")
     # Counting first costs a second read of the window's log rows; caching them instead
     # would hold a whole backfill range on executor disks.
-    counts = merge_counts(log, devices, store.read(s, e), s, e, root).first()
-    if counts["fetched_rows"] == 0:
+    fetched = fetched_rows(filters.in_range(log, s, e, closed=False), devices, root)
+    per_key = key_counts(fetched, store.read(s, e), s, e)
+    # One row for each date of the window, and one for the fetched rows.
+    changes = F.bool_or((F.col("_s") != 1) & (F.col("_f") == 0)).alias("changed")
+    by_day = per_key.groupBy(F.to_date("event_time").alias("day")).agg(*total_counts(), changes).collect()
+    counts = {name: sum(r[name] for r in by_day) for name in by_day[0].asDict() if name.endswith("_rows")} if by_day else {}
+    if not counts.get("fetched_rows"):
         return IngestReport(s, e, applied=False)
-    new = new_readings(log, devices, s, e, root)
-    store.merge_range(merge_stored_wins(store.read(s, e), new), s, e)
-    return IngestReport(
-        s,
-        e,
-        True,
-        counts["fetched_rows"],
-        counts["new_rows"],
-        counts["stored_rows"],
-        counts["merged_rows"],
-        counts["kept_rows"],
-    )
+    changed = {r["day"] for r in by_day if r["changed"]}
+    if changed:
+        first = max(s, _dt.datetime.combine(min(changed), _dt.time()))
+        last = min(e, _dt.datetime.combine(max(changed) + _dt.timedelta(days=1), _dt.time()))
+        new = new_readings(log, devices, first, last, root)
+        store.replace_range(merge_stored_wins(store.read(first, last), new), s, e, changed)
+    return IngestReport(s, e, True, **counts)
 
 
 def backfill_range(start=None, end=None, now=None) -> tuple[_dt.datetime, _dt.datetime]:
@@ -181,11 +182,11 @@ def append_window(
     store.append(new_readings(log, devices, start, end, root))
 
 
-def count_rows(fetched: DataFrame, stored: DataFrame, start, end) -> DataFrame:
-    """One row of counts for a window from its fetched log rows and the store's rows.
+def key_counts(fetched: DataFrame, stored: DataFrame, start, end) -> DataFrame:
+    """For each reading key of a window its fetched log rows, new and stored readings: _f, _n, _s.
 
-    The three row sets are tagged and counted per reading key, then summed; fetched rows
-    carry no key and collapse into a single group during map-side aggregation.
+    The three row sets are tagged and counted per reading key; fetched rows carry no key
+    and collapse into a single group during map-side aggregation.
     """
     new = to_wide(parsed_rows(fetched))
     in_store = filters.in_range(stored, start, end, closed=True)
@@ -196,21 +197,21 @@ def count_rows(fetched: DataFrame, stored: DataFrame, start, end) -> DataFrame:
         return df.select(*cols, F.lit(f).alias("_f"), F.lit(n).alias("_n"), F.lit(s).alias("_s"))
 
     rows = union_all([tagged(fetched, 1, 0, 0, null_key), tagged(new, 0, 1, 0, key), tagged(in_store, 0, 0, 1, key)])
-    per_key = rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("_f", "_n", "_s")])
-    new_n, stored_n = F.sum("_n"), F.sum("_s")
-    return per_key.agg(
-        F.coalesce(F.sum("_f"), F.lit(0)).cast("long").alias("fetched_rows"),
-        F.coalesce(new_n, F.lit(0)).cast("long").alias("new_rows"),
-        F.coalesce(stored_n, F.lit(0)).cast("long").alias("stored_rows"),
-        F.coalesce(new_n + stored_n, F.lit(0)).cast("long").alias("merged_rows"),
-        F.count(F.when(F.col("_n") + F.col("_s") > 0, 1)).alias("kept_rows"),
-    )
+    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("_f", "_n", "_s")])
+
+
+def total_counts() -> list[Column]:
+    """Counts of a window from those of its keys, named as in :class:`IngestReport`."""
+    new_or_stored = F.col("_n") + F.col("_s")
+    totals = {"fetched_rows": F.col("_f"), "new_rows": F.col("_n"), "stored_rows": F.col("_s"), "merged_rows": new_or_stored}
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in totals.items()]
+    return [*sums, F.count(F.when(new_or_stored > 0, 1)).alias("kept_rows")]
 
 
 def merge_counts(log: DataFrame, devices: DataFrame, stored: DataFrame, start, end, root: str | None = None) -> DataFrame:
     """One row of counts for a window: fetched, new, stored, merged and kept rows."""
     fetched = fetched_rows(filters.in_range(log, start, end, closed=False), devices, root)
-    return count_rows(fetched, stored, start, end)
+    return key_counts(fetched, stored, start, end).agg(*total_counts())
 
 
 # -- jobs over the landed tables -------------------------------------------------------

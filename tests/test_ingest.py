@@ -304,3 +304,41 @@ def test_rejected_and_kept_rows_are_exactly_the_input(spark, odd):
     assert reasons.count() == log.count()
     assert kept.unionAll(rejected).exceptAll(log).count() == 0
     assert log.exceptAll(kept.unionAll(rejected)).count() == 0
+
+
+def test_a_job_that_stops_before_its_commit_leaves_the_store_as_it_was(spark, fleet, monkeypatch):
+    rows = [dict(zone_path=ZONE, lamp="L1", event_time=f"2015-06-0{d} 10:00:00", main_voltage="230.0") for d in (1, 2, 3)]
+    store = ParquetStore.create(spark, new_folder(spark, "test-stopped"), R.readings(spark, rows))
+    before, reader = rows_of(store.read()), store.read()
+    monkeypatch.setattr(ParquetStore, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        store.replace_range(store.read().limit(0), "2015-06-01 00:00:00", "2015-06-03 09:00:00")
+    monkeypatch.undo()
+    assert rows_of(store.read()) == before
+    store.replace_range(store.read().limit(0), "2015-06-01 00:00:00", "2015-06-03 09:00:00")
+    assert rows_of(store.read()) == before[2:]
+    assert rows_of(reader) == before  # a reader that began before the commit
+    with pytest.raises(FileExistsError):
+        ParquetStore.create(spark, store.path, R.readings(spark, rows))
+
+
+def test_an_ingest_writes_only_dates_that_change(spark, fleet):
+    rows = [dict(zone_path=ZONE, lamp="L1", event_time=f"2015-06-0{d} 10:00:00", main_voltage="230.0") for d in (1, 2, 3, 3)]
+    store = ParquetStore.create(spark, new_folder(spark, "test-dates"), R.readings(spark, rows))
+    upload = "2015-06-05 00:00:00"
+    log = R.log_values(
+        spark,
+        [(1, "2015-06-01 10:00:00", upload, "MainVoltage", "1"), (1, "2015-06-02 11:00:00", upload, "MainVoltage", "2")],
+    )
+
+    def versions():
+        return {day: version for version, day in store._current()[1]}
+
+    def run():
+        return ingest.backfill(spark, log, fleet, store, "2015-06-01 00:00:00", "2015-06-04 00:00:00")
+
+    before = versions()
+    assert run().kept_rows == 4
+    after = versions()
+    assert [d.day for d in sorted(before) if before[d] != after[d]] == [2, 3]  # a new key, and a repeated one
+    assert run().kept_rows == 4 and versions() == after
