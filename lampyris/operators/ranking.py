@@ -109,3 +109,14 @@ def measure_order(df: DataFrame, names: Sequence[str], column: str = "measure",
     """Position of each row's measure in a fixed list of names (1-based, 0 if absent)."""
     listed = F.array(*[F.lit(n) for n in names])
     return df.withColumn(out, F.array_position(listed, F.col(column)).cast("int"))
+
+
+def with_previous(df: DataFrame, order: Sequence, group: Sequence[str], columns: Sequence[str], prefix: str = "previous_") -> DataFrame:
+    """Add the values that some columns have in the row before, within each group under ``order``.
+
+    The row before comes from exact positions and a join on (group, position - 1), so a busy
+    group's series spreads over many tasks. A group's first row gets nulls.
+    """
+    numbered = ordered_positions(df, order, group, position="_pos")
+    before = numbered.select(*group, (F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in columns])
+    return numbered.join(before, [*group, "_pos"], "left").drop("_pos")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampyris import schema
+from lampyris.functions.times import as_datetime
+from lampyris.operators import filters
+from lampyris.operators.merge import keep_first
+from lampyris.plans.ingest import fetched_rows, new_readings
 from lampyris.session import new_folder
 from lampyris.sinks import csv_export, snapshot
 from lampyris.sources import csv_store, tables
@@ -73,3 +80,25 @@ SNAPSHOT_READINGS_SQL = "SELECT * FROM readings"
 def read_store_window(spark: SparkSession, folder: str, start, end) -> DataFrame:
     """Readings from only the store files under ``folder`` that overlap ``[start, end)``."""
     return csv_store.read_window(spark, folder, start, end).where(F.col("path").isNotNull())
+
+
+def ingest_csv_store(spark: SparkSession, log: DataFrame, devices: DataFrame, root: str, end, hours: int = 24) -> DataFrame:
+    """Merge the log values of ``[end - hours, end)`` into the CSV store under ``root``; returns the rows written.
+
+    Only files whose interval overlaps the window are read, in whatever folder of the store they lie.
+    Stored rows win, then the earliest update time, the least path and the earliest line. The
+    kept rows of each clock hour become one file in a new folder of the store, which the next
+    run reads too. Without a log value of a streetlight in the window nothing is written.
+    """
+    e = as_datetime(end)
+    s = e - _dt.timedelta(hours=hours)
+    if fetched_rows(filters.in_range(log, s, e, closed=False), devices).isEmpty():
+        return csv_store.read_files(spark, [], keep=("file_name",))
+    stored = csv_store.read_window(spark, root, s, e, keep=("path", "line")).withColumn("source", F.lit(0))
+    rows = stored.unionByName(new_readings(log, devices, s, e).withColumn("source", F.lit(1)), allowMissingColumns=True)
+    order = [F.col("source"), F.col("update_time").asc_nulls_last(), F.col("path"), F.col("line")]
+    kept = filters.in_range(keep_first(rows, schema.READING_KEY, order), s, e, closed=False)
+    folder = f"{root.rstrip('/')}/run-{s:%Y%m%d%H%M%S}-{e:%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
+    csv_export.write_hour_files(kept, folder)
+    paths = [r["path"] for r in csv_store.list_files(spark, folder).collect()]  # one for each hour at most
+    return csv_store.read_files(spark, paths, keep=("file_name",))

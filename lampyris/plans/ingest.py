@@ -232,7 +232,7 @@ WHERE d.category = 'streetlight' AND l.field IN ({", ".join(f"'{f}'" for f in sc
 """
 
 
-def _conform_sql(expr: str, dtype) -> str:
+def conform_sql(expr: str, dtype) -> str:
     if isinstance(dtype, T.DecimalType):
         return f"TRY_CAST(round(TRY_CAST({expr} AS DECIMAL(38,12)), {dtype.scale}) AS DECIMAL({dtype.precision},{dtype.scale}))"
     return f"TRY_CAST(round(TRY_CAST({expr} AS DECIMAL(38,12)), 0) AS INTEGER)"
@@ -254,7 +254,7 @@ def pivot_sql(kept_sql: str) -> str:
         sql = f"{sql} FULL OUTER JOIN {part} ON {cond}"
         seen.append(column + "_t")
     key_cols = ", ".join(f"COALESCE({', '.join(f'{t}.{c}' for t in seen)}) AS {c}" for c in key)
-    metric_cols = ", ".join(_conform_sql(f"{column}_t.{column}", dtype) + f" AS {column}" for _, column, dtype in schema.METRICS)
+    metric_cols = ", ".join(conform_sql(f"{column}_t.{column}", dtype) + f" AS {column}" for _, column, dtype in schema.METRICS)
     return f"WITH k AS (SELECT * FROM ({kept_sql}) WHERE number IS NOT NULL) SELECT {key_cols}, {metric_cols} FROM {sql}"
 
 

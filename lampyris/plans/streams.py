@@ -1,6 +1,6 @@
-"""Streaming jobs over the stored readings: late-data deduplication and hourly windows.
+"""Streaming jobs over the landed tables: late-data deduplication, hourly windows, the status board.
 
-Each job streams the readings table's files through a checkpointed query until every
+Each job streams a table's files through a checkpointed query until every
 file is consumed, then returns the result written by the query's sink.
 """
 
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lampyris import schema
 from lampyris.plans.analytics import AVG_COLUMNS
+from lampyris.plans.ingest import conform_sql
 from lampyris.session import new_folder
+from lampyris.sources import tables
 from lampyris.streaming import readings as streams
+from lampyris.streaming import status
 
 
 def table_files(folder: str, name: str) -> str:
@@ -43,3 +46,28 @@ SELECT zone_path, date_trunc('hour', event_time) AS window_start, date_trunc('ho
        count(*) AS row_count, {AVG_COLUMNS}
 FROM readings GROUP BY 1, 2, 3
 """
+
+
+def stream_lamp_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed log values into the status board and read it."""
+    work = new_folder(spark, "status-stream")
+    devices = tables.devices(spark, folder)
+    query = status.run_status(spark, table_files(folder, "log_values"), devices, f"{work}/board", f"{work}/checkpoint")
+    query.awaitTermination()
+    return status.read_status(spark, f"{work}/board")
+
+
+def _last_sql(field: str, column: str, kind) -> str:
+    value = conform_sql(f"CASE WHEN field = '{field}' THEN number END", kind)
+    return f"max(struct_pack(e := event_time, u := update_time, v := {value})) FILTER (WHERE {value} IS NOT NULL) AS {column}"
+
+
+_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+STREAM_LAMP_STATUS_SQL = f"""
+WITH k AS (SELECT *, NULLIF(regexp_extract(value, '{_NUMBER}', 1), '')::DOUBLE AS number FROM log_values JOIN devices USING (device_id)
+           WHERE category = 'streetlight' AND update_time IS NOT NULL AND field IN ({", ".join(f"'{f}'" for f in schema.METRIC_FIELDS)})),
+m AS (SELECT device_id, zone_path, lamp, max(event_time) AS last_event_time,
+             {", ".join(_last_sql(*m) for m in schema.METRICS)}
+      FROM k WHERE number IS NOT NULL GROUP BY ALL)
+SELECT device_id, zone_path, lamp, last_event_time, {", ".join(f"{c}.v AS {c}" for c in schema.METRIC_COLUMNS)} FROM m
+"""

@@ -86,6 +86,8 @@ RUN_REQUESTS = T.StructType(
     ]
 )
 
+DAYLIGHT = T.StructType([T.StructField("sunrise", T.TimestampNTZType()), T.StructField("sunset", T.TimestampNTZType())])
+
 TABLES = {
     "devices": DEVICES,
     "log_values": LOG_VALUES,
@@ -93,6 +95,7 @@ TABLES = {
     "api_responses": API_RESPONSES,
     "export_lines": EXPORT_LINES,
     "run_requests": RUN_REQUESTS,
+    "daylight": DAYLIGHT,
 }
 
 # Column names of the CSV store, in file order, and the readings column each holds.

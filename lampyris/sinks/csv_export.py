@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lampyris import schema
 from lampyris.functions.times import (
@@ -21,9 +20,10 @@ from lampyris.functions.times import (
     text_stamp,
 )
 from lampyris.operators import filters
-from lampyris.sources.csv_store import CSV_OPTIONS, RAW, typed
+from lampyris.sinks.files import write_files
+from lampyris.sources.csv_store import CSV_OPTIONS, FILE_OPTIONS, RAW, list_files, read_files, typed
 
-WRITE_OPTIONS = {**CSV_OPTIONS, "header": "true", "quoteAll": "false"}
+WRITE_OPTIONS = {**CSV_OPTIONS, "header": "true", "quoteAll": "false", "lineSep": "\n"}
 
 
 def as_text(readings: DataFrame, keep=()) -> DataFrame:
@@ -55,40 +55,39 @@ def write_range(readings: DataFrame, folder: str, start, end) -> str:
 
 def read_range(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported dataset back as typed readings."""
-    raw = spark.read.schema(RAW).options(header="true", **CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(RAW).options(**FILE_OPTIONS).csv(path)
     return typed(raw)
 
 
+def hour_files(readings: DataFrame) -> DataFrame:
+    """Readings with ``file_name``, the name of their clock hour's file."""
+    hour = floor_hour("event_time")
+    name = F.concat(F.lit("store-"), compact_stamp(hour), F.lit("-"), compact_stamp(plus_seconds(hour, 3600)), F.lit(".csv"))
+    return readings.withColumn("file_name", name)
+
+
+def write_hour_files(readings: DataFrame, folder: str) -> None:
+    """Write each clock hour that has readings as one headed CSV file, ``store-<start>-<end>.csv``."""
+    write_files(as_text(hour_files(readings), keep=("file_name",)), folder, "csv", **WRITE_OPTIONS)
+
+
 def write_hourly(readings: DataFrame, folder: str, end, hours: int = 24) -> DataFrame:
     """Write ``[end - hours, end)`` as one headed CSV file per non-empty clock hour.
 
-    Each hour goes to ``file_name=store-<hour start>-<hour end>.csv`` under ``folder``;
-    rewriting an hour replaces only that hour's file, and empty hours get no file.
-    Returns one row per file written: file_name, hour_start and row_count, read back
-    from the written files.
+    Rewriting an hour replaces only that hour's file, and empty hours get no file. Returns
+    one row per file written: file_name, hour_start and row_count, read back from the
+    written files.
     """
     e = as_datetime(end)
     s = e - _dt.timedelta(hours=hours)
-    rows = filters.in_range(readings, s, e, closed=False)
-    hour = floor_hour("event_time")
-    label = F.concat(F.lit("store-"), compact_stamp(hour), F.lit("-"), compact_stamp(plus_seconds(hour, 3600)), F.lit(".csv"))
-    tagged = as_text(rows.withColumn("file_name", label), keep=("file_name",))
-    (
-        tagged.repartition("file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**WRITE_OPTIONS)
-        .partitionBy("file_name")
-        .csv(folder)
-    )
+    write_hour_files(filters.in_range(readings, s, e, closed=False), folder)
     return written_hours(readings.sparkSession, folder, s, e)
 
 
 def written_hours(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Files of an hourly export with their hour and row count, read from the files."""
-    with_file = T.StructType(RAW.fields + [T.StructField("file_name", T.StringType())])
-    raw = spark.read.schema(with_file).options(header="true", **CSV_OPTIONS).csv(folder)
-    out = typed(raw, keep=("file_name",)).groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
+    paths = [r["path"] for r in list_files(spark, folder).collect()]
+    out = read_files(spark, paths, keep=("file_name",)).groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
     stamp = F.regexp_extract("file_name", r"^store-(\d{14})-", 1)
     out = out.withColumn("hour_start", parse_strict(stamp, COMPACT))
     if start is not None:

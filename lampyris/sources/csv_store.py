@@ -29,6 +29,10 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+# Reading whole files also tells empty texts from nulls (a quoted field from an empty one) and
+# keeps line breaks inside quotes; no text equals the value that stands for null.
+FILE_OPTIONS = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
+
 RAW = T.StructType([T.StructField(name, T.StringType()) for name, _ in schema.CSV_COLUMNS])
 
 
@@ -88,15 +92,20 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "store-*.csv") -
     return found.select("path")
 
 
-def read_files(spark: SparkSession, paths) -> DataFrame:
-    """Typed readings, with their file path, from the given store files."""
+def read_files(spark: SparkSession, paths, keep=("path",)) -> DataFrame:
+    """Typed readings from the given store files, with their file's path.
+
+    ``keep`` may also name ``file_name``, and ``line``, which ascends within each file.
+    """
     if not paths:
-        return typed(spark.createDataFrame([], RAW), keep=(F.lit(None).cast("string").alias("path"),))
-    raw = spark.read.schema(RAW).options(header="true", **CSV_OPTIONS).csv(list(paths))
-    return typed(raw.withColumn("path", F.col("_metadata.file_path")), keep=("path",))
+        raw = spark.createDataFrame([], RAW).withColumns({c: F.lit(None).cast("string") for c in ("path", "file_name", "line")})
+        return typed(raw, keep=keep)
+    raw = spark.read.schema(RAW).options(**FILE_OPTIONS).csv(list(paths))
+    origin = {"path": F.col("_metadata.file_path"), "file_name": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
+    return typed(raw.withColumns(origin), keep=keep)
 
 
-def read_window(spark: SparkSession, folder: str, start, end) -> DataFrame:
+def read_window(spark: SparkSession, folder: str, start, end, keep=("path",)) -> DataFrame:
     """Readings from only the store files whose interval overlaps ``[start, end)``.
 
     The file list comes from the file names alone and is bounded by the number of files;
@@ -104,4 +113,4 @@ def read_window(spark: SparkSession, folder: str, start, end) -> DataFrame:
     """
     chosen = overlapping(with_interval(list_files(spark, folder)), start, end)
     paths = [r["path"] for r in chosen.select("path").collect()]
-    return read_files(spark, paths)
+    return read_files(spark, paths, keep)

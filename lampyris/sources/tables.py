@@ -34,3 +34,7 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_requests")
+
+
+def daylight(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "daylight")

@@ -89,7 +89,7 @@ def duck_rows(sql: str, folder: str, columns):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("devices", "log_values", "readings", "api_responses", "export_lines", "run_requests"):
+    for name in ("devices", "log_values", "readings", "api_responses", "export_lines", "run_requests", "daylight"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lampyris import schema
-from lampyris.plans import runs
+from lampyris.plans import exports, runs
 from lampyris.session import new_folder
 from lampyris.sinks import csv_export, snapshot
+from lampyris.sinks.files import write_files
 from lampyris.sources import csv_store, payloads
 from lampyris.sources.jdbc import slice_predicates
 from tests import rows as R
@@ -55,6 +56,50 @@ def test_hourly_files_split_at_the_hour_and_replace_only_their_hour(spark):
     assert [r[0] for r in rows_of(csv_export.written_hours(spark, folder))] == [g[0] for g in got]
 
 
+def odd_texts(spark):
+    """Readings whose lamp names a CSV file must quote, or tell from a missing one."""
+    names = ["", "a\nb", "a\r\nb", "\r", 'say "x", y', " padded ", "\\", '"', "000123", "é,"]
+    return R.readings(
+        spark, [dict(zone_path="A/B", lamp=n, event_time=f"2015-09-01 {10 + i}:30:00", main_voltage=i) for i, n in enumerate(names)]
+    )
+
+
+def test_exports_keep_empty_texts_and_line_breaks(spark):
+    df = odd_texts(spark)
+    path = csv_export.write_range(df, new_folder(spark, "test-odd"), "2015-09-01 00:00:00", "2015-09-03 00:00:00")
+    assert rows_of(csv_export.read_range(spark, path)) == rows_of(df)
+    folder = new_folder(spark, "test-odd-hours")
+    csv_export.write_hourly(df, folder, "2015-09-02 00:00:00")
+    paths = [r["path"] for r in csv_store.list_files(spark, folder).collect()]
+    assert len(paths) == 10 and rows_of(csv_store.read_files(spark, paths), df.columns) == rows_of(df)
+
+
+def test_csv_store_reads_what_it_wrote(spark):
+    devices = R.devices(spark, [(1, "A/B", "streetlight", ""), (2, "A/B", "streetlight", "a\nb"), (3, "A/B", "camera", "C")])
+    root, end = new_folder(spark, "test-csv-store"), "2015-09-02 00:00:00"
+    header = ",".join(h for h, _ in schema.CSV_COLUMNS)
+    old = [
+        ("x/store-20150901000000-20150902000000.csv", 1, header),
+        ("x/store-20150901000000-20150902000000.csv", 2, "A/B,old,2015-09-01 10:10:00,,,,,,229.0,,"),
+        ("x/store-20150901000000-20150902000000.csv", 3, "A/B,old,2015-09-01 10:10:00,,,,,,228.0,,"),
+        ("x/store-20150801000000-20150802000000.csv", 1, header),
+        ("x/store-20150801000000-20150802000000.csv", 2, "A/B,unread,2015-09-01 10:10:00,,,,,,1.0,,"),
+    ]
+    write_files(spark.createDataFrame(old, "file_name string, line_no int, line string"), root, "text", order=("line_no",))
+
+    def run(*values):
+        log = [(d, f"2015-09-01 {t}:00", "2015-09-01 23:30:00", "MainVoltage", v) for d, t, v in values]
+        out = exports.ingest_csv_store(spark, R.log_values(spark, log), devices, root, end)
+        return rows_of(out, ["file_name", "lamp", "main_voltage"])
+
+    ten, eleven = "store-20150901100000-20150901110000.csv", "store-20150901110000-20150901120000.csv"
+    assert run((1, "11:00", "230"), (2, "10:59", "231")) == [(ten, "a\nb", 231.0), (ten, "old", 229.0), (eleven, "", 230.0)]
+    # The second run keeps what the first one wrote.
+    assert run((1, "11:00", "5"), (1, "11:01", "6")) == [(ten, "a\nb", 231.0), (ten, "old", 229.0), (eleven, "", 230.0), (eleven, "", 6.0)]
+    files = csv_store.list_files(spark, root).count()
+    assert run((3, "10:00", "1")) == [] and csv_store.list_files(spark, root).count() == files
+
+
 def test_store_files_by_name_interval(spark):
     names = ["09-10", "10-11", "11-12", "12-13"]
     paths = [f"c/store-20150601{a}0000-20150601{b}0000.csv" for a, b in (n.split("-") for n in names)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lampyris.operators.merge import earliest_upload, merge_stored_wins
 from lampyris.operators.pivot import to_long
-from lampyris.plans import ingest
+from lampyris.plans import corrections, ingest
 from lampyris.session import new_folder
 from lampyris.sinks.store import ParquetStore
 from tests import rows as R
@@ -342,3 +342,34 @@ def test_an_ingest_writes_only_dates_that_change(spark, fleet):
     after = versions()
     assert [d.day for d in sorted(before) if before[d] != after[d]] == [2, 3]  # a new key, and a repeated one
     assert run().kept_rows == 4 and versions() == after
+
+
+def test_corrections_join_uploads_and_replace_stored_values(spark, fleet):
+    def stored(event, upload, **values):
+        return dict(zone_path=ZONE, lamp="L1", event_time=f"2015-06-0{event} 10:00:00", update_time=upload, **values)
+
+    rows = [
+        stored(1, "2015-06-01 12:00:00", main_voltage="230", temperature="20"),
+        stored(2, None, main_voltage="229"),
+        stored(3, "2015-06-03 11:00:00", main_voltage="228"),
+    ]
+    store = ParquetStore.create(spark, new_folder(spark, "test-corrections"), R.readings(spark, rows))
+    log = R.log_values(
+        spark,
+        [
+            (1, "2015-06-01 10:00:00", "2015-06-01 11:00:00", "MainVoltage", "231"),
+            (1, "2015-06-01 10:00:00", "2015-06-01 11:30:00", "MainVoltage", "232"),  # corrected
+            (1, "2015-06-01 10:00:00", "2015-06-05 00:00:00", "Temperature", "1000"),  # too wide
+            (1, "2015-06-01 10:00:00", "2015-06-01 11:00:00", "PowerFactor", "0.9"),  # in an upload of its own
+            (1, "2015-06-03 10:00:00", "2015-06-03 11:00:00", "MainVoltage", "228.0"),
+        ],
+    )
+    days = corrections.apply_corrections(log, fleet, store)
+    assert [d.day for d in days] == [1]
+    columns = ["event_time", "update_time", "main_voltage", "temperature", "power_factor"]
+    assert rows_of(store.read(), columns) == [
+        (ts("2015-06-01 10:00:00"), ts("2015-06-05 00:00:00"), 232.0, 20.0, 0.9),
+        (ts("2015-06-02 10:00:00"), None, 229.0, None, None),
+        (ts("2015-06-03 10:00:00"), ts("2015-06-03 11:00:00"), 228.0, None, None),
+    ]
+    assert corrections.apply_corrections(log, fleet, store) == []

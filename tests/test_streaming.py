@@ -9,6 +9,7 @@ from lampyris.session import new_folder
 from lampyris.sinks.store import ParquetStore
 from lampyris.sources import tables
 from lampyris.streaming import readings as streams
+from lampyris.streaming import status
 from lampyris.streaming.ingest import ingest_stream
 from tests import rows as R
 from tests.conftest import rows_of, ts
@@ -143,3 +144,24 @@ def test_windows_far_behind_the_newest_event_are_final(spark):
     streams.run_hourly(spark, source, f"{work}/out", f"{work}/ck").awaitTermination()
     got = {str(r["window_start"]): (r["row_count"], r["avg_main_voltage"]) for r in streams.current_windows(spark, f"{work}/out").collect()}
     assert got == {"2015-06-01 10:00:00": (1, 230.0), "2015-06-05 10:00:00": (1, 231.0)}
+
+
+def test_status_board_keeps_the_last_values_whatever_the_order_of_arrival(spark):
+    devices = R.devices(spark, [(1, "A/B", "streetlight", None), (2, "A/B", "camera", "C")])
+    values = [
+        (1, "2015-06-01 10:00:00", "2015-06-01 11:00:00", "MainVoltage", "230"),
+        (1, "2015-06-01 10:00:00", "2015-06-01 12:00:00", "MainVoltage", "228"),  # corrected
+        (1, "2015-06-01 09:00:00", "2015-06-03 11:00:00", "Temperature", "20"),  # late, and the only one
+        (1, "2015-06-02 10:00:00", "2015-06-02 11:00:00", "Temperature", "1000"),  # too wide
+        (1, "2015-06-01 08:00:00", "2015-06-04 11:00:00", "MainVoltage", "1"),  # late
+        (2, "2015-06-02 10:00:00", "2015-06-02 11:00:00", "MainVoltage", "230"),
+    ]
+    for order in (values, values[::-1]):
+        landing, work = new_folder(spark, "test-status-landing"), new_folder(spark, "test-status")
+        for part in (order[:3], order[3:] + order[:1]):  # the second run goes on where the first stopped
+            R.log_values(spark, part).coalesce(1).write.mode("append").parquet(landing)
+            status.run_status(spark, landing, devices, f"{work}/board", f"{work}/checkpoint").awaitTermination()
+        board = status.read_status(spark, f"{work}/board")
+        assert rows_of(board, ["device_id", "lamp", "last_event_time", "main_voltage", "temperature"]) == [
+            (1, None, ts("2015-06-02 10:00:00"), 228.0, 20.0)
+        ]
