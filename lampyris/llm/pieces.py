@@ -3,7 +3,8 @@
 Texts are cut into words, and the distinct words of a block of documents into all substrings of
 bounded length. An equi-join with the piece table keeps those that are pieces: the edges of
 the word's lattice. Grouped by word, they are folded by a higher-order aggregate into the
-word's segmentation, which every document of the block then looks up.
+word's segmentation, which every document of the block then looks up. Words that several of the
+first blocks share are folded once for all, so that a block only adds what is rare.
 
 The fold follows the model's own rule. A BPE model joins two neighbouring parts whenever they
 make a piece, the piece of the highest score first and from the left. One pass over the edges
@@ -15,8 +16,9 @@ has no piece is spelled in byte pieces. Decoding returns every text, but for ``
 stands for a space.
 
 Null and empty texts have no pieces and decode to an empty text. Repeated rows are encoded
-alike. An empty table gives none. Only characters between ``▁`` and the next are folded at
-once; the time for a single run grows with the square of its length.
+alike. An empty table gives none. The time to fold a word grows with the square of its length,
+so a word of more than ``LONGEST_WORD`` characters, as in a text without spaces, is left to the
+library, whose time grows with the length.
 """
 
 from __future__ import annotations
@@ -33,13 +35,17 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from lampyris.llm.token_files import gathered
-from lampyris.llm.words import Texts, slices
+from lampyris.llm.words import Texts, among, slices
 
 SPACE = "▁"
 # Text of the documents that share one lookup; a block is in one worker's memory.
 BLOCK_BYTES = 8_000_000
 # Text cut into words at once, which takes some hundred bytes for each.
 SLICE_BYTES = 250_000
+# Blocks from which the common words are taken, and how many words at most.
+COMMON_BLOCKS = 8
+COMMON_WORDS = 300_000
+LONGEST_WORD = 1000
 # Stands between the words of a list; no piece of a model holds it, so no word of two characters does.
 BETWEEN = "\0"
 
@@ -138,6 +144,29 @@ def segmented(words: DataFrame, pieces: Pieces) -> DataFrame:
     return grouped.select("block", "word", folded.alias("ends"))
 
 
+class Folded:
+    """The ids of many words, found by the hashes of the words."""
+
+    def __init__(self, words: pa.Table, pieces: Pieces):
+        texts = [Texts(b.column("word")) for b in words.to_batches(max_chunksize=10_000)]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(t.hashes(t.bounds[:-1], t.bounds[1:]) for t in texts)])
+        self.ids, lengths = pieces.spelled_all(words)
+        order = np.argsort(keys)
+        self.keys, self.starts, self.lengths = keys[order], (np.cumsum(lengths) - lengths)[order], lengths[order]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are here, and their places."""
+        there = among(keys, self.keys)
+        return there, np.searchsorted(self.keys, keys[there])
+
+
+def whole_word(word: str, processor: SentencePieceProcessor) -> list[int]:
+    """The library's ids of a word, without the space that it puts before a text."""
+    if word.startswith(SPACE):
+        return processor.encode(word[1:])
+    return processor.encode("\n" + word)[len(processor.encode("\n")) :]  # no piece reaches over a line break
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``pieces``, the ids of the model's pieces, to documents with a text."""
     spark, pieces = docs.sparkSession, Pieces(model)
@@ -147,51 +176,63 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     block = F.pmod(F.xxhash64(*[f.name for f in kept if f.name.lower() in ("doc_id", "text")]), F.lit(n)).cast("int")
     blocks = docs.select(*[f.name for f in kept], block.alias("_block")).repartition(n, "_block")
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number in pc.unique(batch.column("_block")).to_pylist():
-                rows = batch.filter(pc.equal(batch.column("_block"), number))
-                for part in slices(rows, "text", SLICE_BYTES):
-                    texts, starts, ends = runs(part.column("text"), pieces.joined)
-                    keys, first = np.unique(texts.hashes(starts, ends), return_index=True)
-                    known = seen.get(number, np.zeros(0, np.uint64))
-                    new = ~np.isin(keys, known, assume_unique=True)
-                    seen[number] = np.concatenate([known, keys[new]])
-                    data = texts.data.tobytes()
-                    words = [data[starts[i] : ends[i]].decode() for i in first[new]]
-                    listed = BETWEEN.join(w for w in words if len(w) > 1)
-                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([listed])], ["block", "words"])
-
-    lists = blocks.mapInArrow(distinct, "block int, words string").repartition(n, "block")
-    words = lists.select("block", F.explode(F.split("words", BETWEEN)).alias("word"))
+    def word_lists(blocks: DataFrame, known: np.ndarray) -> DataFrame:
+        """The distinct words of each block but for the known ones, some in each row: block, words."""
+
+        def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for number in pc.unique(batch.column("_block")).to_pylist():
+                    rows = batch.filter(pc.equal(batch.column("_block"), number))
+                    for part in slices(rows, "text", SLICE_BYTES):
+                        texts, starts, ends = runs(part.column("text"), pieces.joined)
+                        keys, first = np.unique(texts.hashes(starts, ends), return_index=True)
+                        before = seen.get(number, np.zeros(0, np.uint64))
+                        new = ~np.isin(keys, before, assume_unique=True) & ~among(keys, known)
+                        seen[number] = np.concatenate([before, keys[new]])
+                        data = texts.data.tobytes()
+                        words = [data[starts[i] : ends[i]].decode() for i in first[new]]
+                        listed = BETWEEN.join(w for w in words if 1 < len(w) <= LONGEST_WORD)
+                        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([listed])], ["block", "words"])
+
+        return blocks.mapInArrow(distinct, "block int, words string")
+
+    word = F.explode(F.split("words", BETWEEN)).alias("word")
+    sample = word_lists(blocks.where(F.col("_block") < COMMON_BLOCKS).select("text", "_block"), np.zeros(0, np.uint64))
+    shared = sample.select(word).groupBy("word").count().where("count > 1").orderBy(F.col("count").desc(), "word").limit(COMMON_WORDS)
+    common = Folded(segmented(shared.select(F.lit(0).alias("block"), "word"), pieces).select("word", "ends").toArrow(), pieces)
+    words = word_lists(blocks, common.keys).repartition(n, "block").select("block", word)
     schema = StructType([*kept, StructField("pieces", ArrayType(IntegerType()))])
 
     def look_up(rows: pa.Table, found: pa.Table) -> pa.Table:
-        folded = [Texts(b.column("word")) for b in found.to_batches(max_chunksize=10_000)]
-        keys = np.concatenate([np.zeros(0, np.uint64), *(t.hashes(t.bounds[:-1], t.bounds[1:]) for t in folded)])
-        flat, lengths = pieces.spelled_all(found)
-        order = np.argsort(keys)
-        keys, firsts, lengths = keys[order], (np.cumsum(lengths) - lengths)[order], lengths[order]
+        rare, processor = Folded(found, pieces), None
         out = []
         for batch in rows.combine_chunks().to_batches():
             for part in slices(batch, "text", SLICE_BYTES):
                 texts, starts, ends = runs(part.column("text"), pieces.joined)
                 mine, first, where = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-                at = np.minimum(np.searchsorted(keys, mine), max(len(keys) - 1, 0))
-                there = keys[at] == mine if len(keys) else np.zeros(len(mine), bool)
-                # Words without an edge are spelled by their characters.
-                data = texts.data.tobytes()
-                plain = [data[starts[i] : ends[i]].decode() for i in first[~there]]
-                own, own_lengths = pieces.spelled_all(pa.table({"word": pa.array(plain, pa.string()), "ends": pa.array(["1" * (len(w) + 1) for w in plain], pa.string())}))
-                values = np.concatenate([flat, own])
                 begin, size = np.zeros(len(mine), np.int64), np.zeros(len(mine), np.int64)
-                begin[there], size[there] = firsts[at[there]], lengths[at[there]]
-                begin[~there], size[~there] = len(flat) + np.cumsum(own_lengths) - own_lengths, own_lengths
+                values, missing = [], np.ones(len(mine), bool)
+                for folded in (common, rare):
+                    there, at = folded.find(mine)
+                    begin[there], size[there] = sum(map(len, values)) + folded.starts[at], folded.lengths[at]
+                    missing &= ~there
+                    values.append(folded.ids)
+                # Words without an edge are spelled by their characters.
+                data, own = texts.data.tobytes(), []
+                for w in (data[starts[i] : ends[i]].decode() for i in first[missing]):
+                    if len(w) > LONGEST_WORD:
+                        processor = processor or SentencePieceProcessor(model_proto=model)
+                        own.append(whole_word(w, processor))
+                    else:
+                        own.append(pieces.spelled(w, "1" * (len(w) + 1)))
+                size[missing] = [len(ids) for ids in own]
+                begin[missing] = sum(map(len, values)) + np.cumsum(size[missing]) - size[missing]
+                values.append(np.array([i for ids in own for i in ids], np.int32))
                 sums = np.concatenate([[0], np.cumsum(size[where])])
                 offsets = sums[np.searchsorted(starts, texts.bounds)].astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, gathered(values, begin[where], size[where]).astype(np.int32))
-                out.append(pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), lists], schema.names))
+                ids = gathered(np.concatenate(values), begin[where], size[where]).astype(np.int32)
+                out.append(pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.ListArray.from_arrays(offsets, ids)], schema.names))
         return pa.Table.from_batches(out)
 
     lattice = segmented(words, pieces).groupBy("block")

@@ -38,6 +38,18 @@ def test_pieces_with_clashing_columns_and_without_rows(spark):
     assert pieces.decode(pieces.encode(docs.limit(0), model), model).collect() == []
 
 
+def test_pieces_of_many_blocks_and_of_texts_without_spaces(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", 20_000)  # so that blocks share common words
+    model = pieces.model_file()
+    known = SentencePieceProcessor(model_proto=model)
+    whole = prose(8, 150_000).replace(" ", "")
+    made = [prose(i, 2000) for i in range(30)] + [whole, "漢字" + whole[:5000] + "\n" + whole[:3000], "x" * 5001]
+    rows = pieces.encode(documents(spark, made), model).collect()
+    assert len(rows) == len(made)
+    for r in rows:
+        assert r.pieces == known.encode(made[r.doc_id])
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 def test_token_files_return_the_ids(spark, bits):
     definition = token_files.tokenizer_definition()
