@@ -31,7 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from lampyris.llm.token_files import gathered
@@ -42,6 +42,8 @@ SPACE = "▁"
 BLOCK_BYTES = 8_000_000
 # Text cut into words at once, which takes some hundred bytes for each.
 SLICE_BYTES = 250_000
+# Pieces that are decoded at once.
+DECODED_PIECES = 500_000
 # Blocks from which the common words are taken, and how many words at most.
 COMMON_BLOCKS = 8
 COMMON_WORDS = 300_000
@@ -241,11 +243,29 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text that the ids in ``pieces`` spell; null pieces spell an empty one."""
-    # The bytes of each piece in hexadecimal, by id: one constant array for Spark to look ids up in.
-    table = F.split(F.lit(" ".join(t.hex() for t in Pieces(model).texts)), " ")
-    spelled = F.array_join(F.transform("pieces", lambda i: F.get(table, i)), "")
-    text = F.make_valid_utf8(F.unhex(spelled).cast("string"))
-    return encoded.withColumn("decoded", F.coalesce(F.substring(F.replace(text, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1), F.lit("")))
+    spelled = [t.replace(SPACE.encode(), b" ") for t in Pieces(model).texts]
+    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+    starts, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(spelled), np.uint8)
+    kept = [f for f in encoded.schema if f.name.lower() != "decoded"]
+    positions = [i for i, f in enumerate(encoded.schema) if f.name.lower() != "decoded"]
+    place = [f.name.lower() for f in kept].index("pieces")
+
+    def texts(pieces: pa.Array) -> list[str]:
+        ids = pieces.flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+        raw = gathered(data, starts[ids], lengths[ids]).tobytes()
+        cuts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).fill_null(0))])].tolist()
+        return [raw[a:b].decode("utf-8", "replace")[1:] for a, b in zip(cuts, cuts[1:])]  # without the first space
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            many = np.cumsum(pc.list_value_length(batch.column(positions[place])).fill_null(0).to_numpy()) // DECODED_PIECES
+            cuts = [0, *(np.flatnonzero(np.diff(many)) + 1).tolist(), batch.num_rows]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+                columns = [part.column(i) for i in positions]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts(columns[place]), pa.string())], [*(f.name for f in kept), "decoded"])
+
+    return encoded.mapInArrow(run, StructType([*kept, StructField("decoded", StringType())]))
 
 
 def model_file(path: str | None = None) -> bytes:
