@@ -319,3 +319,35 @@ def zone_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out.select("panel", *[c for c in out.columns if c != "panel"])
+
+
+# The columns of every panel in one table; a panel's rows are null in the others' columns.
+PANEL_COLUMNS = (
+    "panel string, hour_start timestamp_ntz, measure string, measure_order int, value double, lamp string, n_points bigint, "
+    "median double, lower_hinge double, upper_hinge double, lower_whisker double, upper_whisker double, outlier_count bigint, "
+    "mean_value double, stddev_value double, lamp_rank int, lamp_current double, main_voltage double"
+)
+PANEL_NAMES = {"all_averages": "all_averages", "power_spread": "power_by_lamp", "voltage_vs_current": "voltage_vs_current"}
+
+
+def dashboard_panels(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One zone's dashboard as a single table with the same columns whatever panels have rows."""
+    columns = [c.strip().split(" ") for c in PANEL_COLUMNS.split(",")]
+    out = None
+    for name, rows in zone_dashboard(readings, zone).items():
+        rows = rows.withColumn("panel", F.lit(PANEL_NAMES[name]))
+        panel = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns])
+        out = panel if out is None else out.unionByName(panel)
+    return out
+
+
+def zone_dashboard_panels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default zone's dashboard with fixed columns for each panel."""
+    return dashboard_panels(tables.readings(spark, folder))
+
+
+ZONE_DASHBOARD_PANELS_SQL = f"""
+SELECT 'all_averages' AS panel, * FROM ({REPORT_ALL_AVERAGES_SQL})
+UNION ALL BY NAME SELECT 'power_by_lamp' AS panel, * FROM ({REPORT_POWER_SPREAD_SQL})
+UNION ALL BY NAME SELECT 'voltage_vs_current' AS panel, * FROM ({REPORT_VOLTAGE_VS_CURRENT_SQL})
+"""

@@ -33,6 +33,7 @@ PAIRS = [
         "report_temperature_series", "report_voltage_series", "report_temperature_by_hour", "report_voltage_by_hour",
         "report_temperature_box", "report_power_factor_spread", "report_power_spread", "report_voltage_spread",
         "report_temp_vs_current", "report_temp_vs_power", "report_temp_vs_voltage", "report_voltage_vs_current",
+        "zone_dashboard_panels",
     )
 ]
 
