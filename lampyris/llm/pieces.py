@@ -3,8 +3,8 @@
 Texts are cut into words, and the distinct words of a block of documents into all substrings of
 bounded length. An equi-join with the piece table keeps those that are pieces: the edges of
 the word's lattice. Grouped by word, they are folded by a higher-order aggregate into the
-word's segmentation, which every document of the block then looks up. The words that most of the
-first blocks have are folded once for all, so that a block only adds what is rare.
+word's segmentation, which every document of the block then looks up. Words that several of the
+first blocks share are folded once for all, so that a block only adds what is rare.
 
 The fold follows the model's own rule. A BPE model joins two neighbouring parts whenever they
 make a piece, the piece of the highest score first and from the left. One pass over the edges
@@ -44,9 +44,8 @@ BLOCK_BYTES = 8_000_000
 SLICE_BYTES = 250_000
 # Pieces that are decoded at once.
 DECODED_PIECES = 100_000
-# Blocks from which the common words are taken, and how many words at most.
+# Blocks from which the common words are taken; their text bounds how many there are.
 COMMON_BLOCKS = 12
-COMMON_WORDS = 500_000
 LONGEST_WORD = 1000
 # Stands between the words of a list; no piece of a model holds it, so no word of two characters does.
 BETWEEN = "\0"
@@ -201,7 +200,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     word = F.explode(F.split("words", BETWEEN)).alias("word")
     sample = word_lists(blocks.where(F.col("_block") < COMMON_BLOCKS).select("text", "_block"), np.zeros(0, np.uint64))
-    shared = sample.select(word).groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(COMMON_WORDS)
+    shared = sample.select(word).groupBy("word").count().where("count > 1")
     common = Folded(segmented(shared.select(F.lit(0).alias("block"), "word"), pieces).select("word", "ends").toArrow(), pieces)
     words = word_lists(blocks, common.keys).repartition(n, "block").select("block", word)
     schema = StructType([*kept, StructField("pieces", ArrayType(IntegerType()))])
