@@ -27,6 +27,10 @@ SEED = 17
 # Orders are cut in two steps: to one of so many buckets, then within it.
 BUCKET_BITS = 12
 
+# Up to so many leaves are sent to all workers; more are joined in ``SPREAD`` parts each.
+BROADCAST_LEAVES = 100_000
+SPREAD = 64
+
 # Production weights of the nodes by level; others weigh 1.
 WEIGHTS: dict[str, dict[str, float]] = {
     "domain": {"web": 1.0, "curated": 1.5},
@@ -88,6 +92,18 @@ def budgets(
     return leaves.join(given, list(levels)).drop("most")
 
 
+def with_leaf(rows: DataFrame, leaves: DataFrame, names: Sequence[str], many: bool) -> DataFrame:
+    """Add each row's leaf figures without gathering a leaf's rows in one task.
+
+    A table of ``many`` leaves is repeated for ``SPREAD`` parts of the rows, by their ``_mix_id``.
+    """
+    if not many:
+        return rows.join(F.broadcast(leaves), list(names))
+    parts = leaves.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod("_mix_id", F.lit(SPREAD)).cast("int")
+    return rows.withColumn("_part", part).join(parts.hint("merge"), [*names, "_part"]).drop("_part")
+
+
 def mix(
     docs: DataFrame,
     weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
@@ -111,12 +127,13 @@ def mix(
     counted = docs.select(*node, identity, token_count(F.col("text")).alias("tokens")).checkpoint()
     leaves = budgets(counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")), weights, total, max_epochs, names)
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0)
-    leaves = leaves.select(*names, whole.cast("int").alias("_whole"), (F.col("budget") - whole * F.col("tokens")).alias("_rest"))
+    leaves = leaves.select(*names, whole.cast("int").alias("_whole"), (F.col("budget") - whole * F.col("tokens")).alias("_rest")).checkpoint()
+    many = leaves.count() > BROADCAST_LEAVES
 
     # The prefix of the last epoch: the last bucket that fits, then the last order within the next.
     place = F.xxhash64(F.lit(seed), F.col("_whole"), F.col("_mix_id"))
     bucket = F.shiftrightunsigned("_place", 64 - BUCKET_BITS)
-    placed = counted.join(leaves, names).withColumn("_place", place).withColumn("_bucket", bucket)
+    placed = with_leaf(counted, leaves, names, many).withColumn("_place", place).withColumn("_bucket", bucket)
     filled = Window.partitionBy(*names).orderBy("_bucket")
     edges = (
         placed.groupBy(*names, "_rest", "_bucket")
@@ -127,7 +144,7 @@ def mix(
         .agg(F.min(F.struct("_bucket", (F.col("_rest") - F.col("upto") + F.col("n")).alias("left"))).alias("edge"))
         .select(*names, F.col("edge._bucket").alias("_edge"), F.col("edge.left").alias("_left"))
     )
-    inside = placed.join(edges, names).where("_bucket = _edge")
+    inside = with_leaf(placed, edges, names, many).where("_bucket = _edge")
     running = Window.partitionBy(*names).orderBy("_place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     last = (
         inside.withColumn("upto", F.sum("tokens").over(running))
@@ -135,9 +152,9 @@ def mix(
         .groupBy(*names)
         .agg(F.max("_place").alias("_last"))
     )
-    plan = leaves.join(edges.drop("_left"), names, "left").join(last, names, "left")
+    plan = leaves.join(edges.drop("_left"), names, "left").join(last, names, "left").checkpoint()
 
-    chosen = docs.select("*", *node, identity).join(plan, names).withColumn("_place", place).withColumn("_bucket", bucket)
+    chosen = with_leaf(docs.select("*", *node, identity), plan, names, many).withColumn("_place", place).withColumn("_bucket", bucket)
     in_prefix = (
         F.col("_edge").isNull()
         | (F.col("_bucket") < F.col("_edge"))

@@ -149,3 +149,14 @@ def test_mixing_takes_epochs_and_a_prefix(spark):
     assert 3500 < tokens["src0"] <= 3600 + 40 and 1120 < tokens["src1"] <= 1240
     assert max(collections.Counter(r.doc_id for r in rows).values()) == 2
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_mixing_moves_no_texts_and_many_leaves_give_the_same(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 40) for i in range(200)] + odd_texts()[:4])
+    few = mixing.mix(docs, total=6000.0)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(mixing, "BROADCAST_LEAVES", 0)
+    many = mixing.mix(docs, total=6000.0)
+    chosen = [sorted((r.doc_id, r.epoch) for r in df.select("doc_id", "epoch").collect()) for df in (few, many)]
+    assert chosen[0] == chosen[1] and chosen[0]
