@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lampyris import schema
 from lampyris.functions.times import epoch_seconds
@@ -139,13 +140,15 @@ FROM p LEFT JOIN l ON l.zone_path = p.zone_path AND l.lamp IS NOT DISTINCT FROM
 # -- energy ----------------------------------------------------------------------------
 
 
-def counters(log: DataFrame, devices: DataFrame, field: str) -> DataFrame:
-    """Each streetlight's counter at every event time: device_id, event_time, value.
+def counters(log: DataFrame, devices: DataFrame, field: str, kind: T.DataType | None = None) -> DataFrame:
+    """Each streetlight's value of a field at every event time: device_id, event_time, value.
+
+    Values are fitted to ``kind``, by default the stored type of the field's metric.
 
     Of several uploads the latest counts, then the greatest value. Values that are no numbers
     or too wide for their column, and those without an upload time, are left out.
     """
-    kind = schema.METRIC_TYPES[schema.FIELD_TO_COLUMN[field]]
+    kind = kind or schema.METRIC_TYPES[schema.FIELD_TO_COLUMN[field]]
     rows = filters.only_metrics(log, [field]).where(F.col("update_time").isNotNull())
     rows = rows.join(streetlights(devices), "device_id").where(F.col("zone_path").isNotNull())
     typed = rows.select("device_id", "event_time", "update_time", conform(parse_number("value"), kind).alias("value"))
@@ -180,10 +183,10 @@ def zone_energy_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return zone_energy(tables.log_values(spark, folder), tables.devices(spark, folder))
 
 
-def counters_sql(field: str) -> str:
-    """The counters of one field as SQL: device_id, event_time, value."""
+def counters_sql(field: str, kind: T.DataType | None = None) -> str:
+    """The values of one field as SQL: device_id, event_time, value."""
     number = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-    value = conform_sql(f"NULLIF(regexp_extract(value, '{number}', 1), '')::DOUBLE", schema.METRIC_TYPES[schema.FIELD_TO_COLUMN[field]])
+    value = conform_sql(f"NULLIF(regexp_extract(value, '{number}', 1), '')::DOUBLE", kind or schema.METRIC_TYPES[schema.FIELD_TO_COLUMN[field]])
     return f"""
 SELECT device_id, event_time, max(struct_pack(u := update_time, v := v)).v AS value
 FROM (SELECT device_id, event_time, update_time, {value} AS v FROM log_values JOIN devices USING (device_id)

@@ -56,6 +56,19 @@ LOG_VALUES = T.StructType(
 )
 LOG_COLUMNS = tuple(LOG_VALUES.fieldNames())
 
+# Log values as the archive keeps them: each once, with the time of its first arrival.
+LANDED_VALUES = T.StructType(
+    [
+        T.StructField("device_id", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("update_time", T.TimestampNTZType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+    ]
+)
+
 API_RESPONSES = T.StructType(
     [
         T.StructField("response_id", T.LongType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lampyris.plans import analytics, api_runs, exports, ingest, lighting, quality, reports, runs, streams
+from lampyris.plans import analytics, api_runs, exports, ingest, landing, lighting, quality, reports, runs, streams, upkeep
 from tests.conftest import duck_rows, rows_of
 
 PAIRS = [
@@ -15,7 +15,9 @@ PAIRS = [
         "lamp_outliers", "lamp_power_trends", "lamp_trend_bands", "voltage_dropouts",
         "lamp_energy_daily", "dedup_readings",
     )
-] + [(lighting, n) for n in ("lamp_outages", "lamp_burning_hours", "zone_energy_monthly")] + [
+] + [(landing, "land_log_values")] + [(upkeep, n) for n in ("relamping_plan", "dimming_response", "device_history")] + [
+    (lighting, n) for n in ("lamp_outages", "lamp_burning_hours", "zone_energy_monthly")
+] + [
     (streams, n) for n in ("stream_hourly_averages", "stream_lamp_status")
 ] + [(ingest, n) for n in ("pivot_log_values", "merge_counts", "read_store_range")] + [
     (quality, n)
