@@ -6,6 +6,7 @@ event time read as UTC, an exact mapping that no session time zone can shift.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +15,11 @@ from lampyris import schema
 from lampyris.functions.stats import exact_mean
 from lampyris.functions.times import from_instant, to_instant
 from lampyris.operators.merge import keep_first
+from lampyris.sinks.snapshot import read_snapshot, write_snapshot
 
 LATENESS = "24 hours"
+# Folder of the compacted windows beside the batches; its name hides it from plain reads.
+COMPACTED = "_compacted"
 WINDOW_COLUMNS = ("zone_path", "window_start", "window_end")
 
 
@@ -110,8 +114,38 @@ def run_hourly(
     )
 
 
+def _versions(spark: SparkSession, target: str) -> DataFrame:
+    """The compacted windows, and every version that later batches wrote."""
+    batches = spark.read.parquet(target)
+    try:
+        compacted = read_snapshot(spark, f"{target}/{COMPACTED}", batches.schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return batches
+    through = compacted.agg(F.max("batch_id")).first()[0]
+    later = batches if through is None else batches.where(F.col("batch_id") > through)
+    return compacted.unionByName(later)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return keep_first(versions, ["zone_path", "window_start"], [F.col("batch_id").desc()])
+
+
 def current_windows(spark: SparkSession, target: str) -> DataFrame:
     """The latest version of every window written by :func:`run_hourly`."""
-    versions = spark.read.parquet(target)
-    latest = keep_first(versions, ["zone_path", "window_start"], [F.col("batch_id").desc()])
-    return latest.drop("batch_id")
+    return _latest(_versions(spark, target)).drop("batch_id")
+
+
+def compact_windows(spark: SparkSession, target: str) -> None:
+    """Write one version of each window, so that readers skip the batches up to now.
+
+    The newest batch is left out, since a running stream may still be writing it. The result
+    counts only once it is complete; a compaction that stops midway changes nothing. Batches that
+    it covers stay where they are, and whoever keeps the folder may delete them later.
+    """
+    versions = _versions(spark, target)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        settled = _latest(versions.where(F.col("batch_id") < newest))
+        write_snapshot(settled, f"{target}/{COMPACTED}", order=("zone_path", "window_start"))

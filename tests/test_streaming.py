@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from lampyris.operators import aggregates
@@ -97,6 +99,33 @@ def test_hourly_stream_with_one_file_per_trigger(spark, sf001):
     assert rows_of(got, batch.columns) == rows_of(batch)
 
 
+def test_compacted_windows_are_read_instead_of_their_batches(spark, monkeypatch):
+    out = f'{new_folder(spark, "test-compaction")}/out'
+    batches = [[("A", 1, 10), ("B", 1, 5)], [("A", 1, 11)], [("A", 2, 3)], [("B", 1, 6), ("A", 2, 4)]]
+
+    def write(number):
+        rows = [(zone, ts(f"2015-06-01 0{hour}:00:00"), n) for zone, hour, n in batches[number]]
+        streams.upsert_batch(out)(spark.createDataFrame(rows, "zone_path string, window_start timestamp_ntz, row_count long"), number)
+
+    def current():
+        return rows_of(streams.current_windows(spark, out), ["zone_path", "row_count"])
+
+    write(0)
+    streams.compact_windows(spark, out)  # nothing but the newest batch
+    assert current() == [("A", 10), ("B", 5)]
+    write(1)
+    write(2)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(streams, "write_snapshot", lambda df, root, order: df.write.parquet(f"{root}/stopped-before-its-entry"))
+        streams.compact_windows(spark, out)
+    assert sorted(current()) == [("A", 3), ("A", 11), ("B", 5)]
+    streams.compact_windows(spark, out)
+    plan = streams.current_windows(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ > 1\)", plan)
+    write(3)
+    assert sorted(current()) == [("A", 4), ("A", 11), ("B", 6)]
+
+
 def test_dedup_stream_across_batches(spark, odd):
     readings = tables.readings(spark, odd)
     doubled = readings.unionAll(readings)
