@@ -1,4 +1,4 @@
-"""Streaming jobs over the landed tables: late-data deduplication, hourly windows, the status board.
+"""Streaming jobs over the landed tables: late-data deduplication, hourly windows, the status board, power cuts.
 
 Each job streams a table's files through a checkpointed query until every
 file is consumed, then returns the result written by the query's sink.
@@ -13,8 +13,8 @@ from lampyris.plans.analytics import AVG_COLUMNS
 from lampyris.plans.ingest import conform_sql
 from lampyris.session import new_folder
 from lampyris.sources import tables
+from lampyris.streaming import power_cuts, status
 from lampyris.streaming import readings as streams
-from lampyris.streaming import status
 
 
 def table_files(folder: str, name: str) -> str:
@@ -71,3 +71,23 @@ m AS (SELECT device_id, zone_path, lamp, max(event_time) AS last_event_time,
       FROM k WHERE number IS NOT NULL GROUP BY ALL)
 SELECT device_id, zone_path, lamp, last_event_time, {", ".join(f"{c}.v AS {c}" for c in schema.METRIC_COLUMNS)} FROM m
 """
+
+
+def stream_power_cuts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed log values into the log of voltage failures and read the power cuts."""
+    work = new_folder(spark, "power-cut-stream")
+    devices = tables.devices(spark, folder)
+    query = power_cuts.run_reports(spark, table_files(folder, "log_values"), devices, f"{work}/reports", f"{work}/checkpoint")
+    query.awaitTermination()
+    return power_cuts.read_cuts(spark, f"{work}/reports")
+
+
+STREAM_POWER_CUTS_SQL = f"""
+WITH v AS (SELECT *, NULLIF(regexp_extract(value, '{_NUMBER}', 1), '')::DOUBLE AS number FROM log_values JOIN devices USING (device_id)
+           WHERE category = 'streetlight' AND update_time IS NOT NULL AND field = 'MainVoltage'),
+r AS (SELECT DISTINCT zone_path, device_id, event_time FROM v WHERE {conform_sql("number", schema.METRIC_TYPES["main_voltage"])} = 0),
+b AS (SELECT *, event_time <= lag(event_time) OVER w + INTERVAL 30 MINUTE AS near FROM r WINDOW w AS (PARTITION BY zone_path ORDER BY event_time, device_id)),
+c AS (SELECT *, count(*) FILTER (WHERE near IS NOT TRUE) OVER (PARTITION BY zone_path ORDER BY event_time, device_id) AS cut FROM b)
+SELECT zone_path, min(event_time) AS cut_start, max(event_time) AS last_report, count(*) AS report_count, count(DISTINCT device_id) AS device_count
+FROM c GROUP BY zone_path, cut
+"""

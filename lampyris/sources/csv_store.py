@@ -34,6 +34,8 @@ CSV_OPTIONS = {
 FILE_OPTIONS = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
 
 RAW = T.StructType([T.StructField(name, T.StringType()) for name, _ in schema.CSV_COLUMNS])
+# Holds a line whose number of fields is not that of the header.
+MISCOUNTED = "_miscounted"
 
 
 def file_name(path) -> Column:
@@ -59,18 +61,28 @@ def overlapping(files: DataFrame, start, end) -> DataFrame:
     return files.where((F.col("file_end") > ntz(start)) & (F.col("file_start") < ntz(end)))
 
 
-def typed(raw: DataFrame, keep=()) -> DataFrame:
-    """Text columns named as in the file header to typed readings columns."""
-    columns = []
+def typed_columns() -> dict[str, Column]:
+    """The typed value of each readings column, from text columns named as in the file header."""
+    columns = {}
     for header, column in schema.CSV_COLUMNS:
         text = F.col(header)
         if column in ("zone_path", "lamp"):
-            columns.append(text.alias(column))
+            columns[column] = text
         elif column in ("event_time", "update_time"):
-            columns.append(parse_strict(text, DASHED).alias(column))
+            columns[column] = parse_strict(text, DASHED)
         else:
-            columns.append(conform(parse_decimal(text), schema.METRIC_TYPES[column]).alias(column))
-    return raw.select(*keep, *columns)
+            columns[column] = conform(parse_decimal(text), schema.METRIC_TYPES[column])
+    return columns
+
+
+def typed(raw: DataFrame, keep=()) -> DataFrame:
+    """Text columns named as in the file header to typed readings columns."""
+    return raw.select(*keep, *[value.alias(column) for column, value in typed_columns().items()])
+
+
+def store_lines(lines: DataFrame) -> DataFrame:
+    """Those of the text lines (path, line_no, line) that belong to files named like store files."""
+    return lines.where(file_name("path").rlike(STORE_FILE))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -79,11 +91,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Only files named like store files count; line 1 is the header and empty lines are
     skipped. Each data line becomes one row with its path.
     """
-    stored = lines.where(file_name("path").rlike(STORE_FILE))
-    data = stored.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = F.from_csv(F.col("line"), RAW.simpleString(), CSV_OPTIONS)
-    raw = data.select("path", fields.alias("f")).select("path", "f.*")
-    return typed(raw, keep=("path",))
+    return typed(_split(lines, RAW), keep=("path",))
+
+
+def _split(lines: DataFrame, fields: T.StructType, **options: str) -> DataFrame:
+    """The data lines of store files with their text fields."""
+    data = store_lines(lines).where((F.col("line_no") > 1) & (F.col("line") != ""))
+    parsed = F.from_csv(F.col("line"), fields.simpleString(), {**CSV_OPTIONS, **options})
+    return data.withColumn("f", parsed).select("path", "line_no", "line", "f.*")
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Data lines as typed readings, with the ``reason`` why a line can't be stored as it is, or null.
+
+    A line is refused for a wrong number of fields, a missing key column, or a time or number
+    that can't be read or does not fit its column.
+    """
+    raw = _split(lines, T.StructType([*RAW, T.StructField(MISCOUNTED, T.StringType())]), columnNameOfCorruptRecord=MISCOUNTED)
+    values = typed_columns()
+    reasons = [F.when(F.col(MISCOUNTED).isNotNull(), "field_count")]
+    for header, column in schema.CSV_COLUMNS:
+        if column in schema.READING_KEY:
+            reasons.append(F.when(F.col(header).isNull(), f"no_{column}"))
+        reasons.append(F.when(F.col(header).isNotNull() & values[column].isNull(), f"unreadable_{column}"))
+    return typed(raw.withColumn("reason", F.coalesce(*reasons)), keep=("path", "line_no", "line", "reason"))
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "store-*.csv") -> DataFrame:

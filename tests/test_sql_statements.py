@@ -18,7 +18,7 @@ PAIRS = [
 ] + [(landing, "land_log_values")] + [(upkeep, n) for n in ("relamping_plan", "dimming_response", "device_history")] + [
     (lighting, n) for n in ("lamp_outages", "lamp_burning_hours", "zone_energy_monthly")
 ] + [
-    (streams, n) for n in ("stream_hourly_averages", "stream_lamp_status")
+    (streams, n) for n in ("stream_hourly_averages", "stream_lamp_status", "stream_power_cuts")
 ] + [(ingest, n) for n in ("pivot_log_values", "merge_counts", "read_store_range")] + [
     (quality, n)
     for n in (

@@ -10,8 +10,8 @@ from lampyris.operators import aggregates
 from lampyris.session import new_folder
 from lampyris.sinks.store import ParquetStore
 from lampyris.sources import tables
+from lampyris.streaming import power_cuts, status
 from lampyris.streaming import readings as streams
-from lampyris.streaming import status
 from lampyris.streaming.ingest import ingest_stream
 from tests import rows as R
 from tests.conftest import rows_of, ts
@@ -194,3 +194,22 @@ def test_status_board_keeps_the_last_values_whatever_the_order_of_arrival(spark)
         assert rows_of(board, ["device_id", "lamp", "last_event_time", "main_voltage", "temperature"]) == [
             (1, None, ts("2015-06-02 10:00:00"), 228.0, 20.0)
         ]
+
+
+def test_late_reports_lengthen_and_join_power_cuts(spark):
+    devices = R.devices(spark, [(1, "A", "streetlight", None), (2, "A", "streetlight", "L2"), (3, "A/B", "streetlight", "L3"), (4, "A", "camera", "C")])
+
+    def report(device, time, volts="0.04"):
+        return (device, f"2015-06-01 {time}:00", "2015-06-01 12:00:00", "MainVoltage", volts)
+
+    landing, work = new_folder(spark, "test-cut-landing"), new_folder(spark, "test-cuts")
+
+    def cuts_after(*values):
+        R.log_values(spark, values).coalesce(1).write.mode("append").parquet(landing)
+        power_cuts.run_reports(spark, landing, devices, f"{work}/reports", f"{work}/checkpoint").awaitTermination()
+        found = power_cuts.read_cuts(spark, f"{work}/reports")
+        return [(z, f"{a:%H:%M}", f"{b:%H:%M}", n, d) for z, a, b, n, d in rows_of(found)]
+
+    first = [report(1, "10:00"), report(2, "10:30"), report(1, "11:01"), report(3, "10:00"), report(4, "10:45"), report(1, "10:45", "230")]
+    assert cuts_after(*first) == [("A", "10:00", "10:30", 2, 2), ("A", "11:01", "11:01", 1, 1), ("A/B", "10:00", "10:00", 1, 1)]
+    assert cuts_after(report(1, "10:45"), report(1, "10:00")) == [("A", "10:00", "11:01", 4, 2), ("A/B", "10:00", "10:00", 1, 1)]
