@@ -103,6 +103,13 @@ def test_other_personal_data_is_proposed_and_found(trees, value):
     assert [("secret", text.index(value), text.index(value) + len(value))] == pii.all_spans([text], trees)[0]
 
 
+def test_accepted_spans_never_overlap_in_a_text_of_many_numbers(trees):
+    # Numbers made up for the test.
+    text = "".join(f"{i % 900 + 100}-{i % 90 + 10}-{i % 9000 + 1000} +1 (555) 010-{i % 9000 + 1000}, " for i in range(30_000))
+    spans = sorted((a, b) for _, a, b in pii.all_spans([text], trees)[0])
+    assert len(spans) >= 60_000 and all(b <= c for (_, b), (c, _) in zip(spans, spans[1:]))
+
+
 def test_dates_and_common_words_stay(trees):
     texts = ["On 2023-01-15 it was", "from 1990-1995 and", "The password: required here", "We met at home. Then", "10 000 000 people"]
     assert pii.all_spans(texts, trees) == [[]] * len(texts)
