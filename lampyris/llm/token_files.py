@@ -52,12 +52,12 @@ class Encoder:
 
     A piece begins with a space that follows a visible ASCII or two-byte letter. The
     tokenizer's own split always parts the text there, so that encoding each piece alone
-    gives the ids of the whole text.
+    gives the ids of the whole text. A special token's string has no space and stays whole; it
+    gets that token's id, as in the library.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.forget()
 
     def forget(self) -> None:

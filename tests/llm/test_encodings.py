@@ -54,12 +54,12 @@ def test_pieces_of_many_blocks_and_of_texts_without_spaces(spark, monkeypatch):
 def test_token_files_return_the_ids(spark, bits):
     definition = token_files.tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     folder = new_folder(spark, "tokens")
-    token_files.write_tokens(documents(spark, texts() + [prose(4, 40_000)]), folder, definition, bits)
+    made = texts() + [prose(4, 40_000), "one <|endoftext|>two<|endoftext|>  <|endoftext |> three  <|endoftext|>", "<|endoftext|>"]
+    token_files.write_tokens(documents(spark, made), folder, definition, bits)
     start = 0
     for r in token_files.read_tokens(spark, folder, bits).orderBy("start").collect():
-        text = (texts() + [prose(4, 40_000)])[r.doc_id] or ""
+        text = made[r.doc_id] or ""
         ids = tokenizer.encode(text, add_special_tokens=False).ids + [0]
         assert (r.start, r.n_tokens) == (start, len(ids))
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
