@@ -36,8 +36,8 @@ PERCENT = 80
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 2
-# Pairs whose estimate lies this far below the threshold, four times its standard error, aren't compared.
-MARGIN = 0.13
+# Pairs whose estimate lies this far below the threshold, six times its standard error, aren't compared.
+MARGIN = 0.2
 # Shingles of a cluster's block; two blocks are in memory at once.
 BLOCK_SHINGLES = 750_000
 
