@@ -34,10 +34,10 @@ LEAST = 10
 # A phrase goes when a longer one that holds it has this share of its occurrences, in percent.
 COVERED = 50
 PER_LANGUAGE = 2000
-# Suffixes that a task merges at once.
-MERGED = 3_000_000
+# Suffixes that a task merges at once; sorting them takes some 100 bytes for each.
+MERGED = 1_500_000
 # Text whose suffixes one partition sorts; each suffix takes some 30 bytes.
-PARTITION_BYTES = 16_000_000
+PARTITION_BYTES = 8_000_000
 # Parts of this size or less are sorted at once instead of being parted further.
 SMALL = 1 << 16
 
@@ -76,7 +76,7 @@ def suffixes(docs: DataFrame) -> DataFrame:
         held: list[list[np.ndarray]] = []
 
         def out() -> pa.RecordBatch:
-            columns = [np.concatenate(c) for c in zip(*held)]
+            columns = [np.concatenate([h.pop(0) for h in held]) for _ in SUFFIX]
             held.clear()
             columns, n = merged(columns, np.ones(len(columns[0]), np.int64))
             return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, n)], [*SUFFIX, "n"])
@@ -160,12 +160,12 @@ def counted(columns: list[np.ndarray], n: np.ndarray, least: int) -> tuple[list[
                     equal(np.stack([sums[np.append(at[1:], len(mine))] - sums[at], mine[at]], axis=1)[there], i)
             continue
         keys = columns[depth][mine]
-        pivot = np.sort(keys[:: len(keys) // 8])[4]
-        below, same = keys < pivot, keys == pivot
-        pointers[start:end] = np.concatenate([mine[below], mine[same], mine[~below & ~same]])
-        a, b = start + int(below.sum()), start + int(below.sum() + same.sum())
+        pivot = np.sort(keys[:: max(len(keys) // 8, 1)])[4]
+        below, same, above = mine[keys < pivot], mine[keys == pivot], mine[keys > pivot]
+        pointers[start:end] = np.concatenate([below, same, above])
+        a, b = start + len(below), start + len(below) + len(same)
         if depth and pivot:
-            equal(np.array([[n[mine[same]].sum(), mine[same][0]]]), depth)
+            equal(np.array([[n[same].sum(), same[0]]]), depth)
         parts += [(start, a, depth), (b, end, depth)]
         if pivot:
             parts.append((a, b, depth + 1))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lampyris.llm import phrases
@@ -49,5 +50,23 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, small, top):
     assert sorted(map(tuple, found.collect())) == counted([(r.text, r.lang) for r in docs.collect()], phrases.LEAST, top)
 
 
+@pytest.mark.parametrize("small", [4, 50, phrases.SMALL])
+def test_parted_suffixes_have_the_counts_of_sorted_ones(monkeypatch, small):
+    pick = np.random.default_rng(5)
+    first, second, third = pick.zipf(1.5, (3, 3000)) % 9 + 1
+    third[pick.random(3000) < 0.2] = 0  # the piece of text ends after two words
+    n = pick.integers(1, 4, 3000)
+    expected = Counter()
+    for a, b, c, times in zip(first.tolist(), second.tolist(), third.tolist(), n.tolist()):
+        expected[a, b, 0] += times
+        if c:
+            expected[a, b, c] += times
+    monkeypatch.setattr(phrases, "SMALL", small)
+    found, sizes = phrases.counted([first, second, third], n, 10)
+    got = dict(zip(zip(*(c.tolist() for c in found)), sizes.tolist()))
+    assert len(got) == len(sizes)
+    assert {p: a for p, a in got.items() if a >= 10} == {p: a for p, a in expected.items() if a >= 10}
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(documents(spark, ["a b"]).limit(0)).collect() == []
