@@ -1,12 +1,14 @@
 """Quality rules: counts of words, symbols and repeats, and n-gram perplexity within bands.
 
-Spark counts the 4-grams of text symbols over all documents; a modified Kneser-Ney model is
+Spark counts the 4-grams of bytes over all documents; a modified Kneser-Ney model is
 made of them and kept as sorted arrays of packed n-grams. A document's perplexity under
 that model must lie within the band of its language, which the language's own documents
 set: far above it is gibberish or markup, far below it is monotonous text.
 
-A symbol has six bits (see ``SYMBOLS``), so the model can't have more than 2**24 4-grams
-however large the corpus grows; it fits every worker.
+Every byte stands for itself, so the model tells all characters apart and grows with what the
+corpus holds. A 4-gram counts once for each text that has it, less one, so that no text vouches for its
+own nonsense. Both the surprise of a byte and that of a word must lie within the band: marks
+strewn between words are cheap by the byte, and tables of single words are cheap by the word.
 
 Null and empty texts have no words and fail the base rules. A null language is a language
 of its own. Repeated rows are judged alike, each on its own, but a text counts once in the
@@ -28,7 +30,7 @@ from lampyris.session import ensure_checkpoint_dir
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 ORDER = 4
-BITS = 6
+BITS = 8
 # The accepted band reaches this many interquartile ranges to either side of the language's
 # median, and this many nats at least. A short text's perplexity varies more than a long
 # one's, by the square root of its length, and so the range is taken and applied.
@@ -37,34 +39,18 @@ BAND_LEAST = 0.04
 
 RATED = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, log_perplexity double"
+    "base_failed boolean, log_perplexity double, log_perplexity_by_word double"
 )
+MEASURES = ("log_perplexity", "log_perplexity_by_word")
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte: letters a to z, one for all capitals, one for digits, white space,
-    eight for punctuation, one for markup, and the bytes of other letters by their low bits."""
-    table = np.full(256, 37, np.uint32)
-    table[97:123] = np.arange(26)
-    table[65:91] = 26
-    table[48:58] = 27
-    table[[9, 11, 12, 13, 32]] = 28
-    table[10] = 29
-    for i, marks in enumerate((b".", b",", b"!?", b";:", b"'\"`", b"()[]{}", b"-_/", b"#*$%&|<>")):
-        table[list(marks)] = 30 + i
-    table[128:192] = 38 + np.arange(64) % 16
-    table[192:256] = 54 + np.arange(64) % 10
-    return table
-
-
-SYMBOLS = _symbols()
 _SYMBOL_CHARS = np.zeros(256, bool)
 _SYMBOL_CHARS[list(b"#*$%&|<>")] = True
 
 
 def packed_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The packed 4-gram that ends at each byte, and whether it lies within one text."""
-    codes = SYMBOLS[texts.data]
+    codes = texts.data.astype(np.uint32)
     grams = codes.copy()
     for back in range(1, ORDER):
         grams[back:] |= codes[:-back] << np.uint32(BITS * back)
@@ -76,19 +62,23 @@ def packed_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each packed 4-gram occurs in all texts: gram, n."""
+    """In how many texts besides one's own each packed 4-gram occurs: gram, n. Others are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                found, whole = packed_grams(Texts(part.column("text")))
-                new, n = np.unique(found[whole], return_counts=True)
+                texts = Texts(part.column("text"))
+                found, whole = packed_grams(texts)
+                owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(texts.bounds))
+                once = np.unique((owner << np.uint64(32) | found)[whole])
+                new, n = np.unique(once.astype(np.uint32), return_counts=True)
                 grams, where = np.unique(np.concatenate([grams, new]), return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, n]), len(grams)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(run, "gram long, n long")
+    return found.groupBy("gram").agg((F.sum("n") - 1).alias("n")).where("n > 0")
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -101,6 +91,14 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip(d, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
+    """The value of each wanted key among sorted keys, or the default."""
+    if not len(keys):
+        return np.full(len(wanted), default, np.float64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
 class KneserNey:
     """For each order, the sorted packed n-grams with their discounted probabilities, and the
     sorted contexts with the weight left to the next lower order."""
@@ -118,22 +116,18 @@ class KneserNey:
             # Below the highest order, an n-gram counts once for each symbol seen before it.
             keys, counts = np.unique(keys & np.uint32(2 ** (BITS * (order - 1)) - 1), return_counts=True)
 
-    def log_probabilities(self) -> np.ndarray:
-        """The smoothed log probability of every possible packed 4-gram's last symbol."""
-        size = 2**BITS
-        table = np.full(1, 1 / size, np.float32)
-        for keys, own, contexts, left in reversed(self.orders):
-            table = np.tile(table, size)
-            weight = np.ones(len(table) // size, np.float32)
-            weight[contexts] = left
-            by_context = table.reshape(-1, size)
-            by_context *= weight[:, None]
-            table[keys] += own
-        return np.log(table, out=table)
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """The smoothed log probability of the last byte of each packed 4-gram."""
+        distinct, where = np.unique(grams, return_inverse=True)
+        likely = np.full(len(distinct), 2.0**-BITS)
+        for order, (keys, own, contexts, left) in enumerate(reversed(self.orders), 1):
+            mine = distinct & np.uint32(2 ** (BITS * order) - 1)
+            likely = _looked_up(mine, keys, own, 0) + _looked_up(mine >> np.uint32(BITS), contexts, left, 1) * likely
+        return np.log(likely)[where]
 
 
 def fit(docs: DataFrame) -> KneserNey:
-    """The model of all distinct texts. At most 2**24 counts reach the driver, whatever the corpus."""
+    """The model of all distinct texts."""
     distinct = docs.select("text", F.xxhash64("text").alias("copy")).dropDuplicates(["copy"])
     counted = count_grams(distinct).toArrow()
     return KneserNey(counted["gram"].to_numpy(), counted["n"].to_numpy())
@@ -145,7 +139,7 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
     return n[where] > 1
 
 
-def _rates(column: pa.Array, table: np.ndarray) -> list:
+def _rates(column: pa.Array, model: KneserNey) -> list:
     texts = Texts(column)
     n, words, owner = texts.n_words, texts.word_hashes(), texts.text_of_word
     data, size = texts.data, len(texts)
@@ -170,11 +164,9 @@ def _rates(column: pa.Array, table: np.ndarray) -> list:
 
     n_repeat = np.bincount(owner[repeated], minlength=size)
     grams, whole = packed_grams(texts)
-    logs = np.where(whole, table[grams], 0)
+    logs = np.where(whole, model.log_probabilities(grams), 0)
     sums = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
-    scored = texts.count(whole)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        surprise = -(sums[texts.bounds[1:]] - sums[texts.bounds[:-1]]) / scored
+    surprise, scored = sums[texts.bounds[:-1]] - sums[texts.bounds[1:]], texts.count(whole)
     return [
         n.astype(np.int64),
         texts.count(texts.solid & ((data & 0xC0) != 0x80)),
@@ -182,29 +174,22 @@ def _rates(column: pa.Array, table: np.ndarray) -> list:
         dup_lines.astype(np.int64),
         n_repeat.astype(np.int64),
         (n < MIN_WORDS) | (100 * n_repeat > MAX_REPEATED_PERCENT * n),
-        pa.array(surprise, mask=scored == 0),
+        *[pa.array(surprise / np.maximum(by, 1), mask=by == 0) for by in (scored, n)],
     ]
 
 
 def rate(docs: DataFrame, model: KneserNey) -> DataFrame:
     """Add the columns ``RATED`` to documents with a text."""
-    tables: list[np.ndarray] = []
+    return with_text_columns(docs, RATED, lambda part: _rates(part.column("text"), model))
 
-    def compute(part: pa.RecordBatch) -> list:
-        if not tables:
-            tables.append(model.log_probabilities())
-        return _rates(part.column("text"), tables[0])
 
-    return with_text_columns(docs, RATED, compute)
-
-
-def bands(rated: DataFrame) -> DataFrame:
-    """Per language, the median log perplexity of its distinct texts and the range about it:
+def bands(rated: DataFrame, measure: str) -> DataFrame:
+    """Per language, the median of a measure over its distinct texts and the range about it:
     _lang, _middle, _range. Rows with equal ``copy`` have the same text."""
     passed = rated.where(~F.col("base_failed")).dropDuplicates(["lang", "copy"])
-    passed = passed.select(F.col("lang").alias("_lang"), "word_chars", "log_perplexity")
-    middles = passed.groupBy("_lang").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("_middle"))
-    away = (F.col("log_perplexity") - F.col("_middle")) * F.sqrt("word_chars")
+    passed = passed.select(F.col("lang").alias("_lang"), "word_chars", measure)
+    middles = passed.groupBy("_lang").agg(F.percentile_approx(measure, 0.5, 10000).alias("_middle"))
+    away = (F.col(measure) - F.col("_middle")) * F.sqrt("word_chars")
     same = F.col("_lang").eqNullSafe(F.col("_of"))
     spread = (
         passed.join(middles.withColumnRenamed("_lang", "_of"), same)
@@ -215,19 +200,21 @@ def bands(rated: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Rate documents (text, lang) and add ``kept``: past the base rules and within the band."""
+    """Rate documents (text, lang) and add ``kept``: past the base rules and within the bands."""
     ensure_checkpoint_dir(docs.sparkSession)
     model = fit(docs)
     rated = rate(docs.select("text", "lang"), model)
-    limits = bands(rated.select("lang", F.xxhash64("text").alias("copy"), "base_failed", "word_chars", "log_perplexity").checkpoint())
-    width = F.greatest(F.lit(BAND_LEAST), BAND_RANGES * F.col("_range") / F.sqrt("word_chars"))
-    inside = F.abs(F.col("log_perplexity") - F.col("_middle")) <= width
-    return (
-        rate(docs, model)
-        .join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-        .drop("_lang", "_middle", "_range")
-    )
+    rated = rated.select("lang", F.xxhash64("text").alias("copy"), "base_failed", "word_chars", *MEASURES).checkpoint()
+    judged = rate(docs, model).withColumn("kept", ~F.col("base_failed"))
+    for measure in MEASURES:
+        width = F.greatest(F.lit(BAND_LEAST), BAND_RANGES * F.col("_range") / F.sqrt("word_chars"))
+        inside = F.abs(F.col(measure) - F.col("_middle")) <= width
+        judged = (
+            judged.join(bands(rated, measure), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+            .withColumn("kept", F.col("kept") & F.coalesce(inside, F.lit(False)))
+            .drop("_lang", "_middle", "_range")
+        )
+    return judged
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

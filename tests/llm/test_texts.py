@@ -5,10 +5,12 @@ from __future__ import annotations
 import collections
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lampyris.llm import mixing, pii, quality, toxicity
+from lampyris.llm.words import Texts
 from tests.llm.samples import documents, odd_texts, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +55,23 @@ def test_copies_of_one_text_do_not_widen_the_band(spark):
     assert sum(kept[i] for i in range(60)) >= 58
 
 
+def test_the_model_tells_all_characters_apart(spark):
+    # Made-up texts that differ in capitals and digits only.
+    texts = ["ABCD 1234 " * 3, "ABCD 1234", "WXYZ 5678", "abcd"]
+    model = quality.fit(documents(spark, texts))
+    grams, whole = quality.packed_grams(Texts(pa.array(["ABCD", "WXYZ", "1234", "5678"])))
+    seen, unseen, digits, other_digits = model.log_probabilities(grams[whole])
+    assert seen > unseen and digits > other_digits
+
+
+def test_marks_strewn_between_words_lie_outside_the_band(spark):
+    # Marks after every word, made up for the test, in several texts.
+    texts = [prose(100 + i, 150) for i in range(60)] + [prose(i, 150).replace(" ", "%%% ") for i in range(5)]
+    docs = documents(spark, texts).withColumn("lang", F.lit("en"))
+    kept = {r.doc_id: r.kept for r in quality.judge(docs).select("doc_id", "kept").collect()}
+    assert not any(kept[i] for i in range(60, 65)) and sum(kept.values()) >= 58
+
+
 # Addresses, numbers and keys below are made up for the test.
 PRIVATE = "Ask a.b@mail.example.com or +1 (555) 010-2030 at 10.0.0.254, card 4111 1111 1111 1111, not 300.1.1.1."
 
