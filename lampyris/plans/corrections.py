@@ -15,7 +15,7 @@ from lampyris import schema
 from lampyris.functions.values import conform
 from lampyris.operators import filters
 from lampyris.operators.merge import union_all
-from lampyris.plans.ingest import fetched_rows, kept_rows
+from lampyris.plans.ingest import by_reading, fetched_rows, kept_rows
 from lampyris.sinks.store import ParquetStore
 
 STATE = ("update_time", *schema.METRIC_COLUMNS)
@@ -34,7 +34,7 @@ def corrected(log: DataFrame, devices: DataFrame, stored: DataFrame) -> DataFram
         *[conform(F.when(F.col("field") == field, F.col("number")), kind).alias(column) for field, column, kind in schema.METRICS],
         F.lit(1).alias("_log"),
     )
-    rows = union_all([values, stored.withColumn("_log", F.lit(0))])
+    rows = by_reading(union_all([values, stored.withColumn("_log", F.lit(0))]), log.count() + stored.count())
 
     def latest(column: str):
         ranked = F.when(F.col(column).isNotNull(), F.struct("_log", "update_time", column))

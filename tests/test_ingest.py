@@ -373,3 +373,13 @@ def test_corrections_join_uploads_and_replace_stored_values(spark, fleet):
         (ts("2015-06-03 10:00:00"), ts("2015-06-03 11:00:00"), 228.0, None, None),
     ]
     assert corrections.apply_corrections(log, fleet, store) == []
+
+
+def test_rows_a_task_groups_do_not_grow_with_the_log(spark, fleet, monkeypatch):
+    monkeypatch.setattr(ingest, "PARTITION_ROWS", 50)
+    times = [f"2015-06-{d:02d} {h:02d}:00:00" for d in range(1, 21) for h in range(24)]
+    log = R.log_values(spark, [(1, t, t, "Temperature", "30") for t in times])
+    stored = ingest.pivot_log_values(log, fleet)
+    for grouped, expected in ((stored, 480), (corrections.corrected(log, fleet, stored), 480)):
+        sizes = [r["count"] for r in grouped.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == expected and max(sizes) < 150
