@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -137,10 +138,23 @@ def test_dates_and_common_words_stay(trees):
 def test_frequent_spans_do_not_fill_the_sample(spark):
     # Tokens made up for the test.
     texts = [f'extraordinary{i:03} token = "{i:03}9f3a7c5e1b8d"' for i in range(30) for _ in range(40)]
-    drawn = pii.sample(documents(spark, texts).repartition(3), most=20).to_pylist()
+    drawn = pii.distinct_candidates(documents(spark, texts).repartition(3)).collect()
     for known in (True, False):
         spans = [r["span"] for r in drawn if r["known"] == known]
-        assert len(spans) == len(set(spans)) == 20
+        assert len(spans) == len(set(spans)) == 30
+
+
+def test_the_trees_learn_from_every_candidate(spark, monkeypatch):
+    # Tokens made up for the test.
+    texts = [f'extraordinary{i:05} token = "{i:05}9f3a7c5e1b8d"' for i in range(7000)]
+    learned = []
+    fit = pii.Trees.__init__
+    monkeypatch.setattr(pii.Trees, "__init__", lambda self, x, y, weight: (learned.append(x), fit(self, x, y, weight))[1])
+    once = pii.distinct_candidates(documents(spark, texts))
+    assert {r.known: r["count"] for r in once.groupBy("known").count().collect()} == {True: 7000, False: 7000}
+    pii.train(documents(spark, texts))
+    formats = [r.format for r in once.where("pmod(span, 3) <> 0").select("format").distinct().collect()]
+    assert set(map(tuple, pii.unpacked(np.array(formats)).tolist())) <= set(map(tuple, learned[0].tolist()))
 
 
 def test_toxic_sentences_are_learned_from_document_labels(spark):
