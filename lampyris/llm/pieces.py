@@ -168,13 +168,22 @@ def whole_word(word: str, processor: SentencePieceProcessor) -> list[int]:
     return processor.encode("\n" + word)[len(processor.encode("\n")) :]  # no piece reaches over a line break
 
 
+def block_numbers(spark: SparkSession, n: int) -> list[int]:
+    """Numbers for n blocks of which a shuffle into n partitions puts each in a partition of its own."""
+    tried = spark.range(40 * n).select(F.col("id").cast("int").alias("block"))
+    placed = tried.groupBy(F.pmod(F.hash("block"), F.lit(n)).alias("partition")).agg(F.min("block").alias("block"))
+    return sorted(r.block for r in placed.collect())
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``pieces``, the ids of the model's pieces, to documents with a text."""
     spark, pieces = docs.sparkSession, Pieces(model)
     kept = [f for f in docs.schema if f.name.lower() not in ("pieces", "_block")]
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + volume // BLOCK_BYTES
-    block = F.pmod(F.xxhash64(*[f.name for f in kept if f.name.lower() in ("doc_id", "text")]), F.lit(n)).cast("int")
+    numbers = block_numbers(spark, n)
+    place = F.pmod(F.xxhash64(*[f.name for f in kept if f.name.lower() in ("doc_id", "text")]), F.lit(len(numbers))).cast("int")
+    block = F.split(F.lit(",".join(map(str, numbers))), ",")[place].cast("int")
     blocks = docs.select(*[f.name for f in kept], block.alias("_block")).repartition(n, "_block")
 
     def word_lists(blocks: DataFrame, known: np.ndarray) -> DataFrame:
@@ -199,7 +208,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         return blocks.mapInArrow(distinct, "block int, words string")
 
     word = F.explode(F.split("words", BETWEEN)).alias("word")
-    sample = word_lists(blocks.where(F.col("_block") < COMMON_BLOCKS).select("text", "_block"), np.zeros(0, np.uint64))
+    sample = word_lists(blocks.where(F.col("_block").isin(numbers[:COMMON_BLOCKS])).select("text", "_block"), np.zeros(0, np.uint64))
     shared = sample.select(word).groupBy("word").count().where("count > 1")
     common = Folded(segmented(shared.select(F.lit(0).alias("block"), "word"), pieces).select("word", "ends").toArrow(), pieces)
     words = word_lists(blocks, common.keys).repartition(n, "block").select("block", word)

@@ -210,7 +210,7 @@ def judge(docs: DataFrame) -> DataFrame:
         width = F.greatest(F.lit(BAND_LEAST), BAND_RANGES * F.col("_range") / F.sqrt("word_chars"))
         inside = F.abs(F.col(measure) - F.col("_middle")) <= width
         judged = (
-            judged.join(bands(rated, measure), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+            judged.join(F.broadcast(bands(rated, measure)), F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .withColumn("kept", F.col("kept") & F.coalesce(inside, F.lit(False)))
             .drop("_lang", "_middle", "_range")
         )

@@ -38,6 +38,14 @@ def test_pieces_with_clashing_columns_and_without_rows(spark):
     assert pieces.decode(pieces.encode(docs.limit(0), model), model).collect() == []
 
 
+def test_no_task_encodes_two_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", 10_000)
+    docs = documents(spark, [prose(i, 60) for i in range(600)])
+    n = 1 + docs.agg(F.sum(F.octet_length("text"))).first()[0] // 10_000
+    tasks = pieces.encode(docs, pieces.model_file()).groupBy(F.spark_partition_id()).count().count()
+    assert tasks == n > 10
+
+
 def test_pieces_of_many_blocks_and_of_texts_without_spaces(spark, monkeypatch):
     monkeypatch.setattr(pieces, "BLOCK_BYTES", 20_000)  # so that blocks share common words
     model = pieces.model_file()
