@@ -7,7 +7,7 @@ set: far above it is gibberish or markup, far below it is monotonous text.
 
 Every byte stands for itself, so the model tells all characters apart and grows with what the
 corpus holds. A 4-gram counts once for each text that has it, less one, so that no text vouches for its
-own nonsense. Both the surprise of a byte and that of a word must lie within the band: marks
+own nonsense. One that a single text has still tells the others which shorter n-grams there are. Both the surprise of a byte and that of a word must lie within the band: marks
 strewn between words are cheap by the byte, and tables of single words are cheap by the word.
 
 Null and empty texts have no words and fail the base rules. A null language is a language
@@ -62,23 +62,41 @@ def packed_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """In how many texts besides one's own each packed 4-gram occurs: gram, n. Others are left out."""
+    """In how many texts besides one's own each packed 4-gram occurs, and the hash of a text that has it: gram, n, text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        grams, counts, holders = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = Texts(part.column("text"))
                 found, whole = packed_grams(texts)
                 owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(texts.bounds))
                 once = np.unique((owner << np.uint64(32) | found)[whole])
-                new, n = np.unique(once.astype(np.uint32), return_counts=True)
-                grams, where = np.unique(np.concatenate([grams, new]), return_inverse=True)
+                new, first, n = np.unique(once.astype(np.uint32), return_index=True, return_counts=True)
+                having = texts.hashes(texts.bounds[:-1], texts.bounds[1:]).view(np.int64)[once[first] >> np.uint64(32)]
+                grams, first, where = np.unique(np.concatenate([grams, new]), return_index=True, return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, n]), len(grams)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(counts)], ["gram", "n"])
+                holders = np.concatenate([holders, having])[first]
+        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(counts), pa.array(holders)], ["gram", "n", "text"])
 
-    found = docs.select("text").mapInArrow(run, "gram long, n long")
-    return found.groupBy("gram").agg((F.sum("n") - 1).alias("n")).where("n > 0")
+    found = docs.select("text").mapInArrow(run, "gram long, n long, text long")
+    return found.groupBy("gram").agg((F.sum("n") - 1).alias("n"), F.min("text").alias("text"))
+
+
+def shortened(keys: np.ndarray, counts: np.ndarray, holders: np.ndarray, mask: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams without their first symbol, how many symbols texts besides one's own have before each, and a text.
+
+    A count of 0 stands for an n-gram that only the text in ``holders`` has.
+    """
+    shorter, first, where = np.unique(keys & np.uint32(mask), return_index=True, return_inverse=True)
+    seen = np.bincount(where, counts > 0, len(shorter)).astype(np.int64)
+    single = np.flatnonzero(counts == 0)
+    single = single[np.lexsort((holders[single], where[single]))]
+    at, text = where[single], holders[single]
+    new = np.ones(len(single), bool)
+    new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
+    texts = np.bincount(at[new], minlength=len(shorter))
+    return shorter, seen + np.maximum(texts - 1, 0), holders[first]
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -103,18 +121,19 @@ class KneserNey:
     """For each order, the sorted packed n-grams with their discounted probabilities, and the
     sorted contexts with the weight left to the next lower order."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, holders: np.ndarray):
         self.orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         by_key = np.argsort(grams)
-        keys, counts = grams[by_key].astype(np.uint32), counts[by_key]
+        every, all_counts, holders = grams[by_key].astype(np.uint32), counts[by_key], holders[by_key]
         for order in range(ORDER, 0, -1):
+            keys, counts = every[all_counts > 0], all_counts[all_counts > 0]
             off = _discounts(counts)[np.minimum(counts, 3)]
             contexts, where = np.unique(keys >> np.uint32(BITS), return_inverse=True)
             total = np.bincount(where, counts, len(contexts))
             left = np.bincount(where, off, len(contexts)) / total
             self.orders.append((keys, ((counts - off) / total[where]).astype(np.float32), contexts, left.astype(np.float32)))
             # Below the highest order, an n-gram counts once for each symbol seen before it.
-            keys, counts = np.unique(keys & np.uint32(2 ** (BITS * (order - 1)) - 1), return_counts=True)
+            every, all_counts, holders = shortened(every, all_counts, holders, 2 ** (BITS * (order - 1)) - 1)
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The smoothed log probability of the last byte of each packed 4-gram."""
@@ -130,7 +149,7 @@ def fit(docs: DataFrame) -> KneserNey:
     """The model of all distinct texts."""
     distinct = docs.select("text", F.xxhash64("text").alias("copy")).dropDuplicates(["copy"])
     counted = count_grams(distinct).toArrow()
-    return KneserNey(counted["gram"].to_numpy(), counted["n"].to_numpy())
+    return KneserNey(counted["gram"].to_numpy(), counted["n"].to_numpy(), counted["text"].to_numpy())
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:

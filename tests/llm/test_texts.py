@@ -65,6 +65,14 @@ def test_the_model_tells_all_characters_apart(spark):
     assert seen > unseen and digits > other_digits
 
 
+def test_parts_of_rare_grams_are_known_to_other_texts(spark):
+    # Made-up texts: "bcd" is in two of them, always after another letter, and "wxy" twice in one.
+    model = quality.fit(documents(spark, ["abcd", "ebcd", "vwxy uwxy", "mnop", "mnop."]))
+    known = [set(keys.tolist()) for keys, *_ in reversed(model.orders)]
+    assert int.from_bytes(b"bcd") in known[2] and int.from_bytes(b"wxy") not in known[2]
+    assert known[3] == {int.from_bytes(b"mnop")}
+
+
 def test_marks_strewn_between_words_lie_outside_the_band(spark):
     # Marks after every word, made up for the test, in several texts.
     texts = [prose(100 + i, 150) for i in range(60)] + [prose(i, 150).replace(" ", "%%% ") for i in range(5)]
